@@ -1,0 +1,23 @@
+"""Joining a reference list onto records or aggregates.
+
+A side is broadcast only after its row count has been checked against a
+bound; beyond the bound the join is left to Spark's shuffle join, where
+adaptive execution can still pick a broadcast at run time from measured
+sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast without asking Spark.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def join_reference(left: DataFrame, reference: DataFrame, on, how: str = "left",
+                   max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``reference`` to ``left``, broadcasting it only when its size is checked small."""
+    if reference.count() <= max_broadcast_rows:
+        reference = F.broadcast(reference)
+    return left.join(reference, on=on, how=how)
