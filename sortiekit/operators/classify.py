@@ -64,9 +64,13 @@ class ModelSpec:
     def with_params(self, **kwargs) -> "ModelSpec":
         return replace(self, **kwargs)
 
+    def __post_init__(self):
+        for name in ("features", "hidden", "carry", "index_cols"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
 
-AIRCRAFT_MODEL = ModelSpec(label=C.AIRCRAFT, features=C.AIRCRAFT_FEATURES, prediction="PREDICTED_AIRCRAFT")
-TARGET_TYPE_MODEL = ModelSpec(label=C.TARGET_TYPE, features=C.TARGET_TYPE_FEATURES, prediction="PREDICTED_TARGET")
+
+AIRCRAFT_MODEL = ModelSpec(label=C.AIRCRAFT, features=tuple(C.AIRCRAFT_FEATURES), prediction="PREDICTED_AIRCRAFT")
+TARGET_TYPE_MODEL = ModelSpec(label=C.TARGET_TYPE, features=tuple(C.TARGET_TYPE_FEATURES), prediction="PREDICTED_TARGET")
 
 LABEL_INDEX = "label"
 FEATURES = "features"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, TimestampType
 
 from sortiekit import columns as C
-from sortiekit.functions.coordinates import LATITUDE_RANGE, LONGITUDE_RANGE, coordinate_quality
+from sortiekit.functions.coordinates import LATITUDE_RANGE, LONGITUDE_RANGE, with_coordinate_quality
 from sortiekit.functions.dates import mission_date, mission_date_quality
 from sortiekit.functions.text import is_blank
 
@@ -112,14 +112,16 @@ def approx_category_cardinality(df: DataFrame, lg_config_k: int = 14, merge_buck
 
 
 def coordinate_quality_report(df: DataFrame, lat: str = C.LATITUDE, lon: str = C.LONGITUDE) -> DataFrame:
-    """Rows per coordinate column and dirt class; all twelve pairs present."""
-    lat_q = coordinate_quality(lat, LATITUDE_RANGE)
-    lon_q = coordinate_quality(lon, LONGITUDE_RANGE)
-    aggs = []
-    for tag, q in (("lat", lat_q), ("lon", lon_q)):
-        for k in COORDINATE_CLASSES:
-            aggs.append(F.count(F.when(q == F.lit(k), 1)).alias(f"{tag}_{k}"))
-    counters = df.agg(*aggs)
+    """Rows per coordinate column and dirt class; all twelve pairs present.
+
+    Each row's two classes are computed once in a projection; the counting
+    is one global aggregate of conditional counts over those classes.
+    """
+    classes = with_coordinate_quality(with_coordinate_quality(df.select(lat, lon), lat, LATITUDE_RANGE, "q_lat"),
+                                      lon, LONGITUDE_RANGE, "q_lon")
+    aggs = [F.count(F.when(F.col(f"q_{tag}") == F.lit(k), 1)).alias(f"{tag}_{k}")
+            for tag in ("lat", "lon") for k in COORDINATE_CLASSES]
+    counters = classes.agg(*aggs)
     structs = [F.struct(F.lit(name).alias("column_name"), F.lit(k).alias("quality"), F.col(f"{tag}_{k}").alias("n_rows"))
                for tag, name in (("lat", lat), ("lon", lon)) for k in COORDINATE_CLASSES]
     return counters.select(F.inline(F.array(*structs)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortiekit import columns as C
-from sortiekit.functions.coordinates import LATITUDE_RANGE, LONGITUDE_RANGE, coordinate_cell, has_coordinates
+from sortiekit.functions.coordinates import has_coordinates, with_coordinate_cells
 from sortiekit.functions.dates import mission_date
 from sortiekit.functions.numbers import raw_weight
 from sortiekit.operators.filters import equals_value
@@ -93,32 +93,41 @@ def aircraft_weapon_mix(df: DataFrame) -> DataFrame:
 
 
 def _cells(df: DataFrame) -> DataFrame:
-    return df.select(
-        coordinate_cell(C.LATITUDE, LATITUDE_RANGE).alias("cell_lat"),
-        coordinate_cell(C.LONGITUDE, LONGITUDE_RANGE).alias("cell_lon"),
-        raw_weight(C.WEAPON_COUNT, C.WEAPON_UNIT_WEIGHT).alias("raw_weight"),
-    ).where(F.col("cell_lat").isNotNull() & F.col("cell_lon").isNotNull())
+    """(cell_lat, cell_lon, raw_weight, usable) of every row.
+
+    Rows without two usable coordinates keep NULL cells and ``usable`` false.
+    They are dropped after aggregation through ``max(usable)``: a filter on
+    the cells themselves would be pushed below the projection and parse each
+    coordinate twice.
+    """
+    weighted = df.select(C.LATITUDE, C.LONGITUDE, raw_weight(C.WEAPON_COUNT, C.WEAPON_UNIT_WEIGHT).alias("raw_weight"))
+    cells = with_coordinate_cells(weighted, C.LATITUDE, C.LONGITUDE)
+    usable = F.col("cell_lat").isNotNull() & F.col("cell_lon").isNotNull()
+    return cells.select("cell_lat", "cell_lon", "raw_weight", usable.alias("usable"))
+
+
+def _cell_totals(df: DataFrame, *measures: Column) -> DataFrame:
+    grouped = _cells(df).groupBy("cell_lat", "cell_lon").agg(*measures, F.max("usable").alias("usable"))
+    return grouped.where(F.col("usable")).drop("usable")
 
 
 def weighted_point_grid(df: DataFrame, weapon_type: str) -> DataFrame:
     """Heat-map grid of one weapon type: points and weight per tenth-degree cell."""
     rows = df.where(equals_value(C.WEAPON_TYPE, weapon_type) & has_coordinates(C.LATITUDE, C.LONGITUDE))
-    return (_cells(rows).groupBy("cell_lat", "cell_lon")
-            .agg(F.count(F.lit(1)).alias("n_points"), F.count("raw_weight").alias("n_weighted"),
-                 F.sum("raw_weight").alias("total_weight")))
+    return _cell_totals(rows, F.count(F.lit(1)).alias("n_points"), F.count("raw_weight").alias("n_weighted"),
+                        F.sum("raw_weight").alias("total_weight"))
 
 
 def attribute_point_grid_counts(df: DataFrame, column: str, value: str) -> DataFrame:
     """Heat-map grid of records with ``column`` = ``value``: points per cell."""
     rows = df.where(equals_value(column, value) & has_coordinates(C.LATITUDE, C.LONGITUDE))
-    return _cells(rows).groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n_points"))
+    return _cell_totals(rows, F.count(F.lit(1)).alias("n_points"))
 
 
 def top_target_cells_by_weight(df: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` tenth-degree target cells that received the most weight."""
-    totals = (_cells(df).groupBy("cell_lat", "cell_lon")
-              .agg(F.count(F.lit(1)).alias("n_points"), F.sum("raw_weight").alias("total_weight"))
-              .where(F.col("total_weight").isNotNull()))
+    totals = _cell_totals(df, F.count(F.lit(1)).alias("n_points"), F.sum("raw_weight").alias("total_weight"))
+    totals = totals.where(F.col("total_weight").isNotNull())
     return top_by_weight(totals, k, ["cell_lat", "cell_lon"]).select(
         "rank", "cell_lat", "cell_lon", "n_points", "total_weight")
 

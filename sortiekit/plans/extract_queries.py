@@ -12,11 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 from sortiekit import columns as C
 from sortiekit.operators import points
 from sortiekit.plans import extracts
+from sortiekit.plans.sql_text import COMPLETE, HAS_COORDINATES, RAW_WEIGHT, quote
 from sortiekit.runtime import new_folder
 from sortiekit.sources.tables import read_table
 
 HOT_WEAPON = "GP BOMB 500 LB (M1)"
 
+# Reference SQL: what each extract returns with its preset parameters.
+WEIGHTED_POINTS_SQL = f"""
+SELECT TGTLATDD_DDD_WGS84, TGTLONDDD_DDD_WGS84, {RAW_WEIGHT} AS raw_weight, WEAPONTYPE
+FROM sorties WHERE WEAPONTYPE = {quote(HOT_WEAPON)} AND {HAS_COORDINATES}
+"""
+
+ATTRIBUTE_POINTS_SQL = f"""
+SELECT TGTLATDD_DDD_WGS84, TGTLONDDD_DDD_WGS84, PERIODOFDAY
+FROM sorties WHERE PERIODOFDAY = 'N' AND {HAS_COORDINATES}
+"""
+
+WEIGHTED_POINTS_ALL_WEAPONS_SQL = f"""
+SELECT WEAPONTYPE, TGTLATDD_DDD_WGS84, TGTLONDDD_DDD_WGS84, {RAW_WEIGHT} AS raw_weight
+FROM sorties WHERE WEAPONTYPE IS NOT NULL AND {HAS_COORDINATES}
+"""
+
+ATTRIBUTE_POINTS_ALL_VALUES_SQL = f"""
+SELECT TGTTYPE, TGTLATDD_DDD_WGS84, TGTLONDDD_DDD_WGS84
+FROM sorties WHERE TGTTYPE IS NOT NULL AND {HAS_COORDINATES}
+"""
+
+RECORD_RAW_WEIGHT_SQL = f"""
+SELECT record_id, loaded_at, WEAPONTYPE, {RAW_WEIGHT} AS raw_weight FROM sorties
+"""
+
+RECORDS_MATCHING_VALUE_SQL = f"""
+SELECT record_id, loaded_at, WEAPONTYPE FROM sorties WHERE WEAPONTYPE = {quote(HOT_WEAPON)}
+"""
+
+RECORDS_WITH_COORDINATES_SQL = f"""
+SELECT record_id, loaded_at, TGTLATDD_DDD_WGS84, TGTLONDDD_DDD_WGS84 FROM sorties WHERE {HAS_COORDINATES}
+"""
+
+COMPLETE_CASES_SQL = f"""
+SELECT record_id, loaded_at, VALID_AIRCRAFT_ROOT, COUNTRYFLYINGMISSION, TGTTYPE, WEAPONTYPE, FLTHOURS,
+       PERIODOFDAY, WEAPONSLOADEDWEIGHT
+FROM sorties WHERE {COMPLETE}
+"""
+
 
 def weighted_points(spark: SparkSession, folder: str, weapon_type: str = HOT_WEAPON) -> DataFrame:
     """Coordinates, weight and code of one weapon type's located records, written as CSV."""
@@ -71,3 +111,4 @@ def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
     from sortiekit.operators.filters import filter_complete_cases
     df = filter_complete_cases(read_table(spark, folder, "sorties"), C.MODEL_COLUMNS)
     return df.select(C.RECORD_ID, C.LOADED_AT, *C.MODEL_COLUMNS)
+
