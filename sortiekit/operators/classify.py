@@ -180,6 +180,15 @@ def index_features(model: PipelineModel, spec: ModelSpec, requests: DataFrame) -
     return feature_indexer_of(model, spec).transform(requests)
 
 
+def plain_indices(spec: ModelSpec) -> list[Column]:
+    """f0..f5 without the ML attribute metadata the indexer attaches.
+
+    The metadata lists every vocabulary value per column; results that are
+    written out or returned carry the plain numbers only.
+    """
+    return [F.col(c).alias(c, metadata={}) for c in spec.index_cols]
+
+
 def scorable_condition(model: PipelineModel, spec: ModelSpec) -> Column:
     sizes = [len(v) for v in feature_indexer_of(model, spec).labelsArray]
     cond = None

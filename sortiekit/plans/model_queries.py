@@ -330,7 +330,7 @@ def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
     complete = classify.complete_cases_for(records, spec).dropDuplicates([C.RECORD_ID, C.LOADED_AT])
     vocab = fit_model_vocabularies(records, spec)
     indexed = features.indexer(vocab, spec.features, spec.index_cols, handle_invalid="error").transform(complete)
-    return indexed.select(C.RECORD_ID, C.LOADED_AT, *spec.index_cols,
+    return indexed.select(C.RECORD_ID, C.LOADED_AT, *classify.plain_indices(spec),
                           F.array(*[F.col(c) for c in spec.index_cols]).alias("features"))
 
 
@@ -348,7 +348,8 @@ def encoded_labels(spark: SparkSession, folder: str) -> DataFrame:
     labels = vocab[spec.label]
     indexed = features.indexer(vocab, [spec.label], ["label"], handle_invalid="error").transform(complete)
     decoded = F.element_at(F.array(*[F.lit(v) for v in labels]), (F.col("label") + 1).cast("int"))
-    return indexed.select(C.RECORD_ID, C.LOADED_AT, C.AIRCRAFT, "label", decoded.alias("decoded"))
+    return indexed.select(C.RECORD_ID, C.LOADED_AT, C.AIRCRAFT, F.col("label").alias("label", metadata={}),
+                          decoded.alias("decoded"))
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def predictions(model: PipelineModel, spec: ModelSpec, requests: DataFrame, key:
                 keep_unseen: bool = False) -> DataFrame:
     """(key, f0..f5, predicted label) for every scorable request."""
     scored = classify.score(model, spec, requests, keep_unseen=keep_unseen)
-    return scored.select(key, *[F.col(c) for c in spec.index_cols], spec.prediction)
+    return scored.select(key, *classify.plain_indices(spec), spec.prediction)
 
 
 def predict_job(spark: SparkSession, requests: DataFrame, output_path: str, model_path: str,
