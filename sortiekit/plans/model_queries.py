@@ -102,6 +102,49 @@ WITH {_COMPLETE_CTE}
     f"SELECT '{col}' AS column_name, {col} AS value, count(*) AS n_requests FROM scoring_requests "
     f"WHERE {col} IS NOT NULL AND {col} NOT IN {_KNOWN[col]} GROUP BY {col}" for col in AIRCRAFT_FEATURES)
 
+
+def _fixed_weight(i: str) -> str:
+    """The formula weight w[i] = ((i*i*70 + i) mod 101 - 50) / 10 as SQL."""
+    return f"(((({i}) * ({i}) * 70 + ({i})) % 101 - 50) / 10.0)"
+
+
+def _fixed_layer(inputs: list[str], width: int, offset: int, names: str) -> str:
+    cols = []
+    for q in range(width):
+        terms = " + ".join(f"{x} * {_fixed_weight(str(offset + p * width + q))}" for p, x in enumerate(inputs))
+        bias = _fixed_weight(str(offset + len(inputs) * width + q))
+        cols.append(f"1 / (1 + exp(-({terms} + {bias}))) AS {names}{q}")
+    return ", ".join(cols)
+
+
+# Forward pass of the formula-weight network 6-4-4-K in SQL: two sigmoid
+# layers, then K linear outputs; the largest output wins, ties to the
+# smaller index.
+SCORE_FIXED_NETWORK_SQL = f"""
+WITH {_VOCABULARY_CTE},
+e AS (SELECT DISTINCT c.record_id, c.loaded_at, {", ".join(f"CAST(v{i}.idx AS DOUBLE) AS f{i}" for i in range(6))}
+      FROM c {_FEATURE_JOINS}),
+k AS (SELECT count(*) AS n FROM v WHERE column_name = 'VALID_AIRCRAFT_ROOT'),
+h1 AS (SELECT record_id, loaded_at, {_fixed_layer([f"f{i}" for i in range(6)], 4, 0, "a")} FROM e),
+h2 AS (SELECT record_id, loaded_at, {_fixed_layer([f"a{i}" for i in range(4)], 4, 28, "b")} FROM h1),
+o AS (SELECT record_id, loaded_at, q,
+             {" + ".join(f"b{p} * {_fixed_weight(f'48 + {p} * n + q')}" for p in range(4))}
+             + {_fixed_weight('48 + 4 * n + q')} AS logit
+      FROM h2 CROSS JOIN k CROSS JOIN (SELECT unnest(range(0, (SELECT n FROM k))) AS q)),
+best AS (SELECT record_id, loaded_at, q FROM o
+         QUALIFY row_number() OVER (PARTITION BY record_id, loaded_at ORDER BY logit DESC, q) = 1)
+SELECT best.record_id, best.loaded_at, CAST(best.q AS DOUBLE) AS prediction, v.value AS PREDICTED_AIRCRAFT
+FROM best JOIN v ON v.column_name = 'VALID_AIRCRAFT_ROOT' AND v.idx = best.q
+"""
+
+FIXED_NETWORK_ACCURACY_SQL = f"""
+WITH {_COMPLETE_CTE}, s AS ({SCORE_FIXED_NETWORK_SQL})
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE s.PREDICTED_AIRCRAFT = c.VALID_AIRCRAFT_ROOT) AS n_correct,
+       CASE WHEN count(*) > 0 THEN
+            count(*) FILTER (WHERE s.PREDICTED_AIRCRAFT = c.VALID_AIRCRAFT_ROOT) / count(*) END AS accuracy
+FROM c LEFT JOIN s ON s.record_id = c.record_id AND s.loaded_at = c.loaded_at
+"""
+
 _saved: dict[tuple, str] = {}
 _lock = threading.Lock()
 
