@@ -46,19 +46,28 @@ def running_weight_by_weapon_type(records: DataFrame) -> DataFrame:
     return weighted.groupBy(C.WEAPON_TYPE).agg(*weight_measures())
 
 
+# Spark's watermark starts at 1970-01-01 and never moves back, so event
+# times before 1970 would all count as late.  Mission dates are moved forward
+# by this whole number of days on the event-time axis (and back for output),
+# which keeps day boundaries and lateness unchanged.
+EVENT_TIME_SHIFT_DAYS = 36525
+
+
 def daily_weight_with_watermark(records: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Delivered weight per mission day, each day closed once the watermark passes it.
 
     Event time is the mission date.  The watermark trails the latest mission
-    date seen by ``lateness``; a day is emitted once, when it closes, and rows
-    for a day that has already closed are dropped.  Rows without a valid
-    mission date have no day and are left out.
+    date seen by ``lateness``; a day is emitted once, when the watermark
+    passes its end, and a row for a day that closed in an earlier batch is
+    dropped.  Rows without a valid mission date have no day and are left out.
     """
-    dated = records.select(mission_date(C.MISSION_DATE).cast("timestamp").alias("mission_time"),
+    shifted = F.date_add(mission_date(C.MISSION_DATE), EVENT_TIME_SHIFT_DAYS).cast("timestamp")
+    dated = records.select(shifted.alias("event_time"),
                            raw_weight(C.WEAPON_COUNT, C.WEAPON_UNIT_WEIGHT).alias("raw_weight"))
-    dated = dated.where(F.col("mission_time").isNotNull()).withWatermark("mission_time", lateness)
-    days = dated.groupBy(F.window("mission_time", "1 day").alias("day")).agg(*weight_measures())
-    return days.select(F.to_date(F.col("day.start")).alias("mission_day"), "n_rows", "n_weighted", "total_weight")
+    dated = dated.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
+    days = dated.groupBy(F.window("event_time", "1 day").alias("day")).agg(*weight_measures())
+    day = F.date_sub(F.to_date(F.col("day.start")), EVENT_TIME_SHIFT_DAYS)
+    return days.select(day.alias("mission_day"), "n_rows", "n_weighted", "total_weight")
 
 
 def run_append(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
