@@ -113,6 +113,13 @@ def holdout_side(key: str | Column, seed: int = 1234, train_percent: int = 70) -
     return F.when(holdout_bucket(key, seed) < F.lit(train_percent), F.lit("train")).otherwise(F.lit("test"))
 
 
+def train_test_split(df: DataFrame, key: str = C.RECORD_ID, seed: int = 1234,
+                     train_percent: int = 70) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (train, test) by key: every copy of a key on one side."""
+    side = holdout_side(key, seed, train_percent)
+    return df.where(side == "train"), df.where(side == "test")
+
+
 def holdout_split(df: DataFrame, key: str = C.RECORD_ID, columns: Sequence[str] = C.MODEL_COLUMNS,
                   seed: int = 1234, train_percent: int = 70) -> DataFrame:
     """(key, side) for every distinct key among complete cases."""

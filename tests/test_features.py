@@ -48,3 +48,19 @@ def test_cardinality_check_flags_wide_columns(spark):
     got = {r["column_name"]: (r["n_distinct"], r["over_limit"])
            for r in features.feature_cardinality_check(df, ["x", "y"], limit=10).collect()}
     assert got == {"x": (3, False), "y": (30, True)}
+
+
+def test_train_test_split_is_disjoint_and_complete(spark):
+    df = spark.range(3000).select((F.col("id") % 1000).alias("record_id"), F.col("id").alias("row"))
+    train, test = features.train_test_split(df)
+    assert train.count() + test.count() == 3000
+    assert train.select("record_id").intersect(test.select("record_id")).count() == 0
+
+
+def test_sql_view_binds_values(spark):
+    from sortiekit.sources.views import sql_view
+    df = spark.createDataFrame([("O'X, LARGE", "1"), ("W1", "2")], "WEAPONTYPE string, n string")
+    got = sql_view(df, "raw", "SELECT n FROM raw WHERE WEAPONTYPE = :w", {"w": "O'X, LARGE"}).collect()
+    assert [r[0] for r in got] == ["1"]
+    again = sql_view(df, "raw", "SELECT count(*) FROM global_temp.raw", global_view=True).first()[0]
+    assert again == 2
