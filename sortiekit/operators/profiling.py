@@ -38,38 +38,30 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
-def _unpivot(row_df: DataFrame, names: Sequence[str], fields: dict[str, list[Column]]) -> DataFrame:
-    """Turn one aggregate row into one row per name, with the given fields."""
-    structs = []
-    for i, name in enumerate(names):
-        structs.append(F.struct(F.lit(name).alias("column_name"),
-                                *[fields[f][i].alias(f) for f in fields]))
-    return row_df.select(F.inline(F.array(*structs)))
-
-
 def column_null_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, empty strings, blank strings and distinct values."""
+    """Per column: rows, NULLs, empty strings, blank strings and distinct values.
+
+    One scan: every (column, value) pair is counted with map-side partial
+    aggregation - NULL counted as a value of its own - and the per-column
+    figures are then summed over the distinct values only, where the blank
+    test runs once per distinct value instead of once per row.
+    """
     names = df.columns
-    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(names):
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{i}"))
-        if c in text:
-            aggs.append(F.count(F.when(F.col(c) == F.lit(""), 1)).alias(f"empty_{i}"))
-            aggs.append(F.count(F.when(is_blank(F.col(c)), 1)).alias(f"blank_{i}"))
-    counters = df.agg(*aggs)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    counts = stacked_values(df, names).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    is_text = F.col("column_name").isin(text) if text else F.lit(False)
+    value = F.col("value")
+    per_column = counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.sum(F.when(is_text & (value == F.lit("")), F.col("n")).otherwise(0)).alias("n_empty"),
+        F.sum(F.when(is_text & is_blank(value), F.col("n")).otherwise(0)).alias("n_blank"),
+        F.count(value).alias("n_distinct"))
+    every = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(names)], "column_name string, position int")
     zero = F.lit(0).cast("bigint")
-    fields = {
-        "n_rows": [F.col("n_rows")] * len(names),
-        "n_null": [F.col(f"null_{i}") for i in range(len(names))],
-        "n_empty": [F.col(f"empty_{i}") if c in text else zero for i, c in enumerate(names)],
-        "n_blank": [F.col(f"blank_{i}") if c in text else zero for i, c in enumerate(names)],
-    }
-    per_column = _unpivot(counters, names, fields)
-    distinct = distinct_counts(df, names)
-    out = per_column.join(F.broadcast(distinct), "column_name", "left")
-    return out.select("column_name", "n_rows", "n_null", "n_empty", "n_blank",
-                      F.coalesce("n_distinct", zero).alias("n_distinct"))
+    out = every.join(per_column, "column_name", "left").orderBy("position")
+    return out.select("column_name", *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)
+                                       for c in ("n_rows", "n_null", "n_empty", "n_blank", "n_distinct")])
 
 
 def _sketch_input(df: DataFrame, name: str) -> Column:
