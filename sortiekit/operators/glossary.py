@@ -15,7 +15,7 @@ from sortiekit import columns as C
 from sortiekit.functions.numbers import decimal_number
 from sortiekit.functions.text import strip_white_space
 from sortiekit.operators.joins import join_reference
-from sortiekit.operators.summaries import weight_by
+from sortiekit.operators.summaries import cell_totals, weight_by
 
 
 def weight_by_weapon_class(records: DataFrame, weapons: DataFrame) -> DataFrame:
@@ -77,3 +77,16 @@ def weapon_unit_weight_check(records: DataFrame, weapons: DataFrame) -> DataFram
         F.min("w").alias("min_weight"), F.max("w").alias("max_weight"),
         F.max("nominal").alias("nominal"),
         F.when(F.max("nominal").isNotNull(), F.sum(off)).alias("n_off_nominal"))
+
+
+def weapon_class_grid(records: DataFrame, weapons: DataFrame) -> DataFrame:
+    """Points and delivered weight per glossary weapon class and tenth-degree cell.
+
+    Records fold to (code, cell) totals first; only those meet the glossary,
+    and the class totals are sums of the code totals.
+    """
+    per_code = cell_totals(records, [C.WEAPON_TYPE], F.count(F.lit(1)).alias("n_points"),
+                           F.sum("raw_weight").alias("total_weight"))
+    classed = join_reference(per_code, weapons.select(C.WEAPON_TYPE, "weapon_class"), on=C.WEAPON_TYPE)
+    return classed.groupBy("weapon_class", "cell_lat", "cell_lon").agg(
+        F.sum("n_points").alias("n_points"), F.sum("total_weight").alias("total_weight"))

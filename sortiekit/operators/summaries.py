@@ -92,7 +92,7 @@ def aircraft_weapon_mix(df: DataFrame) -> DataFrame:
     return pairs.select(C.AIRCRAFT, C.WEAPON_TYPE, "n_rows", share.alias("share"), "total_weight")
 
 
-def _cells(df: DataFrame) -> DataFrame:
+def _cells(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """(cell_lat, cell_lon, raw_weight, usable) of every row.
 
     Rows without two usable coordinates keep NULL cells and ``usable`` false.
@@ -100,17 +100,24 @@ def _cells(df: DataFrame) -> DataFrame:
     the cells themselves would be pushed below the projection and parse each
     coordinate twice.
     """
-    weighted = df.select(C.LATITUDE, C.LONGITUDE, raw_weight(C.WEAPON_COUNT, C.WEAPON_UNIT_WEIGHT).alias("raw_weight"))
+    keys = keys or []
+    weighted = df.select(*keys, C.LATITUDE, C.LONGITUDE,
+                         raw_weight(C.WEAPON_COUNT, C.WEAPON_UNIT_WEIGHT).alias("raw_weight"))
     cells = with_coordinate_cells(weighted, C.LATITUDE, C.LONGITUDE)
     usable = F.col("cell_lat").isNotNull() & F.col("cell_lon").isNotNull()
-    return cells.select("cell_lat", "cell_lon", "raw_weight", usable.alias("usable"))
+    return cells.select(*keys, "cell_lat", "cell_lon", "raw_weight", usable.alias("usable"))
 
 
-def _cell_totals(df: DataFrame, *measures: Column) -> DataFrame:
-    grouped = _cells(df).groupBy("cell_lat", "cell_lon").agg(*measures, F.max("usable").alias("usable"))
+def cell_totals(df: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
+    """``measures`` per ``keys`` and tenth-degree cell, over rows with usable coordinates."""
+    grouped = _cells(df, keys).groupBy(*keys, "cell_lat", "cell_lon").agg(*measures, F.max("usable").alias("usable"))
     return grouped.where(F.col("usable")).drop("usable")
 
 
+def _cell_totals(df: DataFrame, *measures: Column) -> DataFrame:
+    return cell_totals(df, [], *measures)
+
+
 def weighted_point_grid(df: DataFrame, weapon_type: str) -> DataFrame:
     """Heat-map grid of one weapon type: points and weight per tenth-degree cell."""
     rows = df.where(equals_value(C.WEAPON_TYPE, weapon_type) & has_coordinates(C.LATITUDE, C.LONGITUDE))
@@ -146,3 +153,12 @@ def approx_weight_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
               F.percentile_approx("raw_weight", probs, accuracy).alias("q")))
     return q.select(C.WEAPON_TYPE, "n_weights", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99"))
+
+
+def aircraft_mission_function_mix(df: DataFrame) -> DataFrame:
+    """Per aircraft type, its rows and weight per mission function, with each function's share."""
+    pairs = (_weighted(df).where(F.col(C.AIRCRAFT).isNotNull() & F.col(C.MISSION_FUNCTION).isNotNull())
+             .groupBy(C.AIRCRAFT, C.MISSION_FUNCTION)
+             .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("raw_weight").alias("total_weight")))
+    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(C.AIRCRAFT))
+    return pairs.select(C.AIRCRAFT, C.MISSION_FUNCTION, "n_rows", share.alias("share"), "total_weight")

@@ -269,6 +269,12 @@ def aircraft_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return scored.groupBy(C.AIRCRAFT, "PREDICTED_AIRCRAFT").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def target_type_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows by recorded and predicted target type."""
+    scored = _holdout(spark, folder, TARGET_TYPE_MODEL)
+    return scored.groupBy(C.TARGET_TYPE, "PREDICTED_TARGET").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def aircraft_per_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 per aircraft class on held-out rows."""
     model_path = saved_model_path(spark, folder, AIRCRAFT_MODEL)

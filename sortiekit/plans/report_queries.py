@@ -120,6 +120,21 @@ FROM (SELECT VALID_AIRCRAFT_ROOT, WEAPONTYPE, count(*) AS n_rows, sum({RAW_WEIGH
       WHERE VALID_AIRCRAFT_ROOT IS NOT NULL AND WEAPONTYPE IS NOT NULL GROUP BY VALID_AIRCRAFT_ROOT, WEAPONTYPE)
 """
 
+WEAPON_CLASS_GRID_SQL = f"""
+SELECT g.weapon_class, cell_lat, cell_lon, count(*) AS n_points, sum(w) AS total_weight
+FROM (SELECT WEAPONTYPE, {CELL_LAT} AS cell_lat, {CELL_LON} AS cell_lon, {RAW_WEIGHT} AS w FROM sorties) s
+LEFT JOIN weapon_glossary g ON s.WEAPONTYPE = g.WEAPONTYPE
+WHERE cell_lat IS NOT NULL AND cell_lon IS NOT NULL
+GROUP BY g.weapon_class, cell_lat, cell_lon
+"""
+
+AIRCRAFT_MISSION_FUNCTION_MIX_SQL = f"""
+SELECT VALID_AIRCRAFT_ROOT, MFUNC_DESC, n_rows,
+       n_rows / sum(n_rows) OVER (PARTITION BY VALID_AIRCRAFT_ROOT) AS share, total_weight
+FROM (SELECT VALID_AIRCRAFT_ROOT, MFUNC_DESC, count(*) AS n_rows, sum({RAW_WEIGHT}) AS total_weight FROM sorties
+      WHERE VALID_AIRCRAFT_ROOT IS NOT NULL AND MFUNC_DESC IS NOT NULL GROUP BY VALID_AIRCRAFT_ROOT, MFUNC_DESC)
+"""
+
 
 def _profile_select(c: str) -> str:
     if c in _TEXT_COLUMNS:
@@ -290,3 +305,13 @@ def exact_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
 def resent_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records delivered again later, with first and last load and whether content changed."""
     return duplicates.resent_records(_sorties(spark, folder))
+
+
+def weapon_class_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Points and delivered weight per weapon class and tenth-of-a-degree cell."""
+    return glossary.weapon_class_grid(_sorties(spark, folder), read_table(spark, folder, "weapon_glossary"))
+
+
+def aircraft_mission_function_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per aircraft type, rows, share and weight per mission function."""
+    return summaries.aircraft_mission_function_mix(_sorties(spark, folder))
