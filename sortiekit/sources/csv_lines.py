@@ -28,14 +28,15 @@ from pyspark.sql import functions as F
 from sortiekit import columns as C
 from sortiekit.operators.joins import join_reference
 
-# A comma followed by an even number of double quotes up to the end of the
-# line is outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field is a double-quoted run or a run without commas and quotes; with a
+# comma appended to the line, every field is followed by one, so one left-to-
+# right scan finds them all (empty fields included).
+FIELD_PATTERN = r'("[^"]*"|[^,"]*),'
 
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a CSV line, quotes still on, trailing empties kept."""
-    return F.split(line, FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
 
 
 def unwrap(field: Column) -> Column:
