@@ -141,6 +141,16 @@ def fit_model(records: DataFrame, spec: ModelSpec = AIRCRAFT_MODEL) -> TrainedMo
     return TrainedModel(model=model, spec=spec, complete=complete, train=train, test=test)
 
 
+def assemble_features(df: DataFrame, index_cols: Sequence[str], output: str = FEATURES) -> DataFrame:
+    """Pack the feature indices, in order, into one vector column."""
+    return VectorAssembler(inputCols=list(index_cols), outputCol=output).transform(df)
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted model - vocabularies, scaler, network and decoder - overwriting ``path``."""
+    model.write().overwrite().save(path)
+
+
 def accuracy(scored: DataFrame, label: str, prediction: str) -> Column:
     """Share of rows whose prediction equals the label; NULL for no rows."""
     return F.avg(F.when(F.col(label) == F.col(prediction), 1.0).otherwise(0.0))

@@ -219,7 +219,7 @@ def aircraft_model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     trained = classify.fit_model(read_table(spark, folder, "sorties"), AIRCRAFT_MODEL)
     try:
         path = new_folder(spark, "model-round-trip")
-        trained.model.write().overwrite().save(path)
+        classify.save_model(trained.model, path)
         loaded = models.load_model(path)
         requests = read_table(spark, folder, "scoring_requests")
         spec = AIRCRAFT_MODEL

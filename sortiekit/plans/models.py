@@ -24,7 +24,7 @@ def train_job(records: DataFrame, model_path: str, spec: ModelSpec = classify.AI
     """Fit ``spec`` on ``records``, save it to ``model_path`` and return its metrics row."""
     trained = classify.fit_model(records, spec)
     try:
-        trained.model.write().overwrite().save(model_path)
+        classify.save_model(trained.model, model_path)
         row = classify.training_metrics(trained).first()
     finally:
         trained.release()

@@ -90,3 +90,21 @@ def test_fixed_weights_formula():
     w = classify.fixed_weights([6, 4, 4, 3])
     assert len(w) == 6 * 4 + 4 + 4 * 4 + 4 + 4 * 3 + 3
     assert w[:3] == [-5.0, 2.1, 3.0]
+
+
+def test_accuracy_of_no_rows_is_null(spark):
+    empty = spark.createDataFrame([], "label string, predicted string")
+    assert empty.agg(classify.accuracy(empty, "label", "predicted")).first()[0] is None
+
+
+def test_predicted_target_types_match_often_enough(spark, folder):
+    preds = M.predict_target_type(spark, folder)
+    requests = spark.read.parquet(f"{folder}/scoring_requests.parquet").select("request_id", C.TARGET_TYPE)
+    known = preds.join(requests, "request_id").where(F.col(C.TARGET_TYPE).isNotNull())
+    assert known.where(F.col(C.TARGET_TYPE) == F.col("PREDICTED_TARGET")).count() / known.count() >= 0.45
+
+
+def test_assembled_features_keep_order(spark):
+    df = spark.createDataFrame([(1.0, 0.0, 2.0)], "f0 double, f1 double, f2 double")
+    row = classify.assemble_features(df, ["f2", "f0", "f1"]).first()
+    assert list(row["features"].toArray()) == [2.0, 1.0, 0.0]
