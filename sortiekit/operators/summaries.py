@@ -162,3 +162,10 @@ def aircraft_mission_function_mix(df: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("raw_weight").alias("total_weight")))
     share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(C.AIRCRAFT))
     return pairs.select(C.AIRCRAFT, C.MISSION_FUNCTION, "n_rows", share.alias("share"), "total_weight")
+
+
+def takeoff_base_summary(df: DataFrame) -> DataFrame:
+    """Records, distinct aircraft types and delivered weight per takeoff location."""
+    return (_weighted(df).groupBy(C.TAKEOFF)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct(C.AIRCRAFT).alias("n_aircraft"),
+                 F.sum("raw_weight").alias("total_weight")))

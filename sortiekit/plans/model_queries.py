@@ -275,27 +275,40 @@ def target_type_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return scored.groupBy(C.TARGET_TYPE, "PREDICTED_TARGET").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def aircraft_per_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Precision, recall and F1 per aircraft class on held-out rows."""
-    model_path = saved_model_path(spark, folder, AIRCRAFT_MODEL)
-    pairs = aircraft_confusion_matrix(spark, folder)
-    labels = classify.decoder_of(models.load_model(model_path)).getLabels()
-    classes = spark.createDataFrame([(v,) for v in labels], f"`{C.AIRCRAFT}` string")
-    support = pairs.groupBy(C.AIRCRAFT).agg(F.sum("n_rows").alias("support"),
-                                            F.sum(F.when(F.col(C.AIRCRAFT) == F.col("PREDICTED_AIRCRAFT"),
-                                                         F.col("n_rows")).otherwise(0)).alias("correct"))
-    predicted = pairs.groupBy(F.col("PREDICTED_AIRCRAFT").alias(C.AIRCRAFT)).agg(
-        F.sum("n_rows").alias("n_predicted"))
-    out = classes.join(support, C.AIRCRAFT, "left").join(predicted, C.AIRCRAFT, "left")
+def per_class_metrics(pairs: DataFrame, labels: list[str], label: str, predicted: str) -> DataFrame:
+    """Support, predictions, precision, recall and F1 per class from confusion counts.
+
+    ``pairs`` holds (label, predicted, n_rows); every class in ``labels``
+    gets a row, NULL where a ratio has no denominator.
+    """
+    spark = pairs.sparkSession
+    classes = spark.createDataFrame([(v,) for v in labels], f"`{label}` string")
+    support = pairs.groupBy(label).agg(
+        F.sum("n_rows").alias("support"),
+        F.sum(F.when(F.col(label) == F.col(predicted), F.col("n_rows")).otherwise(0)).alias("correct"))
+    made = pairs.groupBy(F.col(predicted).alias(label)).agg(F.sum("n_rows").alias("n_predicted"))
+    out = classes.join(support, label, "left").join(made, label, "left")
     zero = F.lit(0).cast("bigint")
     sup, pred, cor = (F.coalesce(F.col(c), zero) for c in ("support", "n_predicted", "correct"))
     precision = F.when(pred > 0, cor / pred)
     recall = F.when(sup > 0, cor / sup)
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall))
-    return out.select(C.AIRCRAFT, sup.alias("support"), pred.alias("n_predicted"), precision.alias("precision"),
+    return out.select(label, sup.alias("support"), pred.alias("n_predicted"), precision.alias("precision"),
                       recall.alias("recall"), f1.alias("f1"))
 
 
+def aircraft_per_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 per aircraft class on held-out rows."""
+    labels = classify.decoder_of(models.load_model(saved_model_path(spark, folder, AIRCRAFT_MODEL))).getLabels()
+    return per_class_metrics(aircraft_confusion_matrix(spark, folder), labels, C.AIRCRAFT, "PREDICTED_AIRCRAFT")
+
+
+def target_type_per_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 per target type on held-out rows."""
+    labels = classify.decoder_of(models.load_model(saved_model_path(spark, folder, TARGET_TYPE_MODEL))).getLabels()
+    return per_class_metrics(target_type_confusion_matrix(spark, folder), labels, C.TARGET_TYPE, "PREDICTED_TARGET")
+
+
 def scoring_accuracy_on_labelled_requests(spark: SparkSession, folder: str) -> DataFrame:
     """How often the saved aircraft model is right on requests with a known aircraft."""
     model = models.load_model(saved_model_path(spark, folder, AIRCRAFT_MODEL))

@@ -135,6 +135,12 @@ FROM (SELECT VALID_AIRCRAFT_ROOT, MFUNC_DESC, count(*) AS n_rows, sum({RAW_WEIGH
       WHERE VALID_AIRCRAFT_ROOT IS NOT NULL AND MFUNC_DESC IS NOT NULL GROUP BY VALID_AIRCRAFT_ROOT, MFUNC_DESC)
 """
 
+TAKEOFF_BASE_SUMMARY_SQL = f"""
+SELECT TAKEOFFLOCATION, count(*) AS n_rows, count(DISTINCT VALID_AIRCRAFT_ROOT) AS n_aircraft,
+       sum({RAW_WEIGHT}) AS total_weight
+FROM sorties GROUP BY TAKEOFFLOCATION
+"""
+
 
 def _profile_select(c: str) -> str:
     if c in _TEXT_COLUMNS:
@@ -315,3 +321,8 @@ def weapon_class_grid(spark: SparkSession, folder: str) -> DataFrame:
 def aircraft_mission_function_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per aircraft type, rows, share and weight per mission function."""
     return summaries.aircraft_mission_function_mix(_sorties(spark, folder))
+
+
+def takeoff_base_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, aircraft types and delivered weight per takeoff location."""
+    return summaries.takeoff_base_summary(_sorties(spark, folder))

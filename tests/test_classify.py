@@ -108,3 +108,11 @@ def test_assembled_features_keep_order(spark):
     df = spark.createDataFrame([(1.0, 0.0, 2.0)], "f0 double, f1 double, f2 double")
     row = classify.assemble_features(df, ["f2", "f0", "f1"]).first()
     assert list(row["features"].toArray()) == [2.0, 1.0, 0.0]
+
+
+def test_target_type_per_class_metrics_laws(spark, folder):
+    metrics = M.target_type_per_class_metrics(spark, folder)
+    matrix = M.target_type_confusion_matrix(spark, folder)
+    n_test = matrix.agg(F.sum("n_rows")).first()[0]
+    assert metrics.agg(F.sum("support")).first()[0] == n_test
+    assert metrics.agg(F.sum("n_predicted")).first()[0] == n_test
