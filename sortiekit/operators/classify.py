@@ -110,35 +110,53 @@ def complete_cases_for(records: DataFrame, spec: ModelSpec) -> DataFrame:
     return filter_complete_cases(records, spec.model_columns).select(*cols)
 
 
+def _encoded_cases(records: DataFrame, spec: ModelSpec, vocab: dict[str, list[str]]) -> tuple[DataFrame, list]:
+    """Complete cases as (carried columns, label index, feature vector, side), cached.
+
+    Only these numbers are cached for the passes of a fit - not the text of
+    the records - and a small input is first spread over every core.
+    """
+    label_indexer = indexer(vocab, [spec.label], [LABEL_INDEX], handle_invalid="keep")
+    feature_indexer = indexer(vocab, spec.features, spec.index_cols, handle_invalid="keep")
+    assembler = VectorAssembler(inputCols=list(spec.index_cols), outputCol=FEATURES)
+    complete = complete_cases_for(records, spec)
+    encoded = assembler.transform(feature_indexer.transform(label_indexer.transform(complete)))
+    side = holdout_side(spec.key, spec.split_seed, spec.train_percent).alias("side")
+    encoded = encoded.select(*spec.carry, LABEL_INDEX, FEATURES, side)
+    encoded = _min_parallel(encoded).persist(StorageLevel.MEMORY_AND_DISK)
+    return encoded, [label_indexer, feature_indexer, assembler]
+
+
 def fit_model(records: DataFrame, spec: ModelSpec = AIRCRAFT_MODEL) -> TrainedModel:
     """Fit a category model on the complete cases of ``records``.
 
     Steps: drop incomplete rows; fit vocabularies on all complete cases
-    (refusing columns wider than ``spec.max_categories``); split by key;
-    fit the perceptron on the training side.  The narrow complete-case table
-    is cached for the passes of the fit and released by ``release``.
+    (refusing columns wider than ``spec.max_categories``); encode and split
+    by key; fit the scaler and the perceptron on the training side.  The
+    encoded complete cases stay cached until ``release``.
     """
-    complete = _min_parallel(complete_cases_for(records, spec))
-    complete = complete.withColumn("side", holdout_side(spec.key, spec.split_seed, spec.train_percent))
-    complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = fit_vocabularies(complete, spec.model_columns, spec.max_categories)
+    vocab = fit_vocabularies(complete_cases_for(records, spec), spec.model_columns, spec.max_categories)
     labels = vocab[spec.label]
-    label_indexer = indexer(vocab, [spec.label], [LABEL_INDEX], handle_invalid="keep")
-    feature_indexer = indexer(vocab, spec.features, spec.index_cols, handle_invalid="keep")
-    assembler = VectorAssembler(inputCols=list(spec.index_cols), outputCol=FEATURES)
-    train = complete.where(F.col("side") == "train")
-    test = complete.where(F.col("side") == "test")
-    assembled = assembler.transform(feature_indexer.transform(label_indexer.transform(train)))
-    scaler = StandardScaler(inputCol=FEATURES, outputCol=NETWORK_INPUT, withMean=True, withStd=True).fit(assembled)
+    encoded, encoders = _encoded_cases(records, spec, vocab)
+    train = encoded.where(F.col("side") == "train")
+    test = encoded.where(F.col("side") == "test")
+    scaler = StandardScaler(inputCol=FEATURES, outputCol=NETWORK_INPUT, withMean=True, withStd=True).fit(train)
     layers = [len(spec.features), *spec.hidden, max(spec.min_outputs, len(labels))]
     perceptron = MultilayerPerceptronClassifier(
         layers=layers, blockSize=spec.block_size, seed=spec.seed, maxIter=spec.max_iter, tol=spec.tol,
         labelCol=LABEL_INDEX, featuresCol=NETWORK_INPUT, predictionCol="network_prediction",
         probabilityCol="network_probability", rawPredictionCol="rawPrediction",
-    ).fit(scaler.transform(assembled))
+    ).fit(scaler.transform(train))
     decoder = LabelDecoder(rawCol="rawPrediction", indexCol="prediction", labelCol=spec.prediction, labels=labels)
-    model = PipelineModel(stages=[label_indexer, feature_indexer, assembler, scaler, perceptron, decoder])
-    return TrainedModel(model=model, spec=spec, complete=complete, train=train, test=test)
+    model = PipelineModel(stages=[*encoders, scaler, perceptron, decoder])
+    return TrainedModel(model=model, spec=spec, complete=encoded, train=train, test=test)
+
+
+def network_stages(model: PipelineModel) -> PipelineModel:
+    """The stages after feature assembly, which score an already encoded table."""
+    stages = model.stages
+    start = next(i for i, s in enumerate(stages) if isinstance(s, VectorAssembler)) + 1
+    return PipelineModel(stages=stages[start:])
 
 
 def assemble_features(df: DataFrame, index_cols: Sequence[str], output: str = FEATURES) -> DataFrame:
@@ -159,13 +177,12 @@ def accuracy(scored: DataFrame, label: str, prediction: str) -> Column:
 def training_metrics(trained: TrainedModel) -> DataFrame:
     """One row: n_complete, n_train, n_test, n_classes and holdout accuracy.
 
-    One pass over the cached complete cases; accuracy averages the test side
-    only and is NULL without test rows.
+    One pass over the cached encoded cases; accuracy compares class indices
+    on the test side only and is NULL without test rows.
     """
-    spec = trained.spec
-    scored = trained.model.transform(trained.complete)
+    scored = network_stages(trained.model).transform(trained.complete)
     is_test = F.col("side") == "test"
-    correct = F.when(F.col(spec.label) == F.col(spec.prediction), 1.0).otherwise(0.0)
+    correct = F.when(F.col(LABEL_INDEX) == F.col("prediction"), 1.0).otherwise(0.0)
     n_classes = len(decoder_of(trained.model).getLabels())
     return scored.agg(
         F.count(F.lit(1)).alias("n_complete"),
@@ -253,21 +270,17 @@ def fixed_network(records: DataFrame, spec: ModelSpec = AIRCRAFT_MODEL, hidden:
 
     MLlib returns the initial weights unchanged when asked for no solver
     iterations, so this fits with ``maxIter=0`` and ``initialWeights``.  The
-    output layer has exactly one unit per class.
+    output layer has exactly one unit per class, and the inputs are the raw
+    indices.  ``complete`` holds the encoded complete cases, cached.
     """
-    complete = _min_parallel(complete_cases_for(records, spec))
-    complete = complete.persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = fit_vocabularies(complete, spec.model_columns, spec.max_categories)
+    vocab = fit_vocabularies(complete_cases_for(records, spec), spec.model_columns, spec.max_categories)
     labels = vocab[spec.label]
-    label_indexer = indexer(vocab, [spec.label], [LABEL_INDEX], handle_invalid="keep")
-    feature_indexer = indexer(vocab, spec.features, spec.index_cols, handle_invalid="keep")
-    assembler = VectorAssembler(inputCols=list(spec.index_cols), outputCol=FEATURES)
+    encoded, encoders = _encoded_cases(records, spec, vocab)
     layers = [len(spec.features), *hidden, len(labels)]
-    prepared = assembler.transform(feature_indexer.transform(label_indexer.transform(complete)))
     perceptron = MultilayerPerceptronClassifier(
         layers=layers, maxIter=0, initialWeights=fixed_weights(layers), blockSize=spec.block_size,
         labelCol=LABEL_INDEX, featuresCol=FEATURES, predictionCol="network_prediction",
-        probabilityCol="network_probability").fit(prepared)
+        probabilityCol="network_probability").fit(encoded)
     decoder = LabelDecoder(rawCol="rawPrediction", indexCol="prediction", labelCol=spec.prediction, labels=labels)
-    model = PipelineModel(stages=[label_indexer, feature_indexer, assembler, perceptron, decoder])
-    return TrainedModel(model=model, spec=spec, complete=complete, train=complete, test=complete)
+    model = PipelineModel(stages=[*encoders, perceptron, decoder])
+    return TrainedModel(model=model, spec=spec, complete=encoded, train=encoded, test=encoded)

@@ -352,7 +352,7 @@ def score_fixed_network(spark: SparkSession, folder: str) -> DataFrame:
     """Complete records scored by a perceptron with formula weights."""
     fixed = classify.fixed_network(read_table(spark, folder, "sorties"), AIRCRAFT_MODEL)
     try:
-        scored = fixed.model.transform(fixed.complete).select(
+        scored = classify.network_stages(fixed.model).transform(fixed.complete).select(
             C.RECORD_ID, C.LOADED_AT, "prediction", "PREDICTED_AIRCRAFT")
         path = new_folder(spark, "fixed-network-scores")
         scored.dropDuplicates([C.RECORD_ID, C.LOADED_AT]).write.parquet(path)
@@ -365,9 +365,9 @@ def fixed_network_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Share of complete rows whose fixed-network prediction is their aircraft."""
     fixed = classify.fixed_network(read_table(spark, folder, "sorties"), AIRCRAFT_MODEL)
     try:
-        scored = fixed.model.transform(fixed.complete)
-        row = scored.agg(F.count(F.lit(1)).alias("n_rows"),
-                         F.count(F.when(F.col(C.AIRCRAFT) == F.col("PREDICTED_AIRCRAFT"), 1)).alias("n_correct")).first()
+        scored = classify.network_stages(fixed.model).transform(fixed.complete)
+        right = F.col(classify.LABEL_INDEX) == F.col("prediction")
+        row = scored.agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(right, 1)).alias("n_correct")).first()
     finally:
         fixed.release()
     acc = row["n_correct"] / row["n_rows"] if row["n_rows"] else None
