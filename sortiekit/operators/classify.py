@@ -43,8 +43,7 @@ class ModelSpec:
 
     ``block_size`` only groups rows into matrices for the network's
     arithmetic; the loss, gradients and fitted model are the same up to
-    floating-point rounding for any value.  1024 keeps the matrix products
-    large enough to run about a quarter faster than blocks of 128.
+    floating-point rounding for any value.
     """
 
     label: str
@@ -54,7 +53,7 @@ class ModelSpec:
     min_outputs: int = 50
     seed: int = 1234
     max_iter: int = 100
-    block_size: int = 1024
+    block_size: int = 128
     tol: float = 1e-6
     split_seed: int = 1234
     train_percent: int = 70
