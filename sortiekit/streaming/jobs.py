@@ -61,12 +61,15 @@ def daily_weight_with_watermark(records: DataFrame, lateness: str = "30 days") -
     passes its end, and a row for a day that closed in an earlier batch is
     dropped.  Rows without a valid mission date have no day and are left out.
     """
-    shifted = F.date_add(mission_date(C.MISSION_DATE), EVENT_TIME_SHIFT_DAYS).cast("timestamp")
+    day_number = F.unix_date(mission_date(C.MISSION_DATE)) + F.lit(EVENT_TIME_SHIFT_DAYS)
+    # UTC midnight of the shifted day, independent of the session time zone.
+    shifted = F.timestamp_seconds(day_number.cast("bigint") * F.lit(86400))
     dated = records.select(shifted.alias("event_time"),
                            raw_weight(C.WEAPON_COUNT, C.WEAPON_UNIT_WEIGHT).alias("raw_weight"))
     dated = dated.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     days = dated.groupBy(F.window("event_time", "1 day").alias("day")).agg(*weight_measures())
-    day = F.date_sub(F.to_date(F.col("day.start")), EVENT_TIME_SHIFT_DAYS)
+    start_day = (F.unix_seconds(F.col("day.start")) / F.lit(86400)).cast("int") - F.lit(EVENT_TIME_SHIFT_DAYS)
+    day = F.date_from_unix_date(start_day)
     return days.select(day.alias("mission_day"), "n_rows", "n_weighted", "total_weight")
 
 

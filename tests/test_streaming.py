@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -51,7 +53,17 @@ def test_running_totals_equal_batch_totals(spark, scratch_dir):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_watermark_closes_days_and_drops_late_rows(spark, scratch_dir):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_watermark_closes_days_and_drops_late_rows(spark, scratch_dir, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _watermark_case(spark, scratch_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _watermark_case(spark, scratch_dir):
     # Made-up deliveries: days 1 and 2, then a jump ahead that closes them,
     # then a late day-1 row, then a jump that closes everything before June.
     def rows(pairs):
