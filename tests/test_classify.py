@@ -116,3 +116,9 @@ def test_target_type_per_class_metrics_laws(spark, folder):
     n_test = matrix.agg(F.sum("n_rows")).first()[0]
     assert metrics.agg(F.sum("support")).first()[0] == n_test
     assert metrics.agg(F.sum("n_predicted")).first()[0] == n_test
+
+
+def test_scoring_accuracy_on_labelled_requests(spark, folder):
+    row = M.scoring_accuracy_on_labelled_requests(spark, folder).first()
+    assert row["n_labelled"] > 0 and row["accuracy"] == row["n_correct"] / row["n_labelled"]
+    assert row["accuracy"] >= 0.60 and row["accuracy"] > row["baseline"]

@@ -104,3 +104,18 @@ def test_extract_plan_pushes_filters_and_prunes(spark):
     assert read.startswith("WEAPONTYPE:string,NUMWEAPONSDELIVERED:string,WEAPONTYPEWEIGHT:string,TGTLATDD_DDD_WGS84")
     assert "MSNDATE" not in plan and "TGTTYPE" not in plan
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_export_round_trip_loses_no_value(spark):
+    from conftest import data_folder
+    from sortiekit.plans import extract_queries as X
+    folder = data_folder("sf0.01")
+    weapon = "RKT LCHR, 19 TUBE (Q7)"
+    back = X.weighted_points_csv_export(spark, folder, weapon)
+    assert back.columns == ["TGTLATDD_DDD_WGS84", "TGTLONDDD_DDD_WGS84", "raw_weight_text", "WEAPONTYPE"]
+    direct = points.weighted_points(spark.read.parquet(f"{folder}/sorties.parquet"), weapon)
+    parsed = back.select("TGTLATDD_DDD_WGS84", "TGTLONDDD_DDD_WGS84",
+                         F.col("raw_weight_text").cast("double").alias("raw_weight"), "WEAPONTYPE")
+    assert back.count() == direct.count() > 0
+    assert parsed.exceptAll(direct).count() == 0 and direct.exceptAll(parsed).count() == 0
+    assert back.where(F.col("raw_weight_text").isNull()).count() == direct.where(F.col("raw_weight").isNull()).count()
