@@ -26,7 +26,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -191,6 +191,11 @@ def training_metrics(trained: TrainedModel) -> DataFrame:
         F.avg(F.when(is_test, correct)).alias("accuracy"))
 
 
+def network_of(model: PipelineModel):
+    """The fitted perceptron stage of a model."""
+    return next(s for s in model.stages if isinstance(s, MultilayerPerceptronClassificationModel))
+
+
 def decoder_of(model: PipelineModel) -> LabelDecoder:
     return next(s for s in model.stages if isinstance(s, LabelDecoder))
 

@@ -145,7 +145,8 @@ SELECT count(*) AS n_rows, count(*) FILTER (WHERE s.PREDICTED_AIRCRAFT = c.VALID
 FROM c LEFT JOIN s ON s.record_id = c.record_id AND s.loaded_at = c.loaded_at
 """
 
-_saved: dict[tuple, str] = {}
+# (session, folder, spec) -> (saved model path, training loss per iteration)
+_saved: dict[tuple, tuple[str, list[float]]] = {}
 _lock = threading.Lock()
 
 
@@ -153,24 +154,30 @@ def _saved_key(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(folder), spec)
 
 
-def saved_model_path(spark: SparkSession, folder: str, spec: ModelSpec) -> str:
-    """Path of ``spec`` fitted on ``folder``'s sorties, fitting and saving it on first use."""
+def _fit_and_register(spark: SparkSession, folder: str, spec: ModelSpec):
+    path = new_folder(spark, f"model-{spec.label.lower()}")
+    row, history = models.train_and_save(read_table(spark, folder, "sorties"), path, spec)
+    _saved[_saved_key(spark, folder, spec)] = (path, history)
+    return row
+
+
+def _saved_entry(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple[str, list[float]]:
     key = _saved_key(spark, folder, spec)
     with _lock:
-        path = _saved.get(key)
-        if path is None:
-            path = new_folder(spark, f"model-{spec.label.lower()}")
-            models.train_job(read_table(spark, folder, "sorties"), path, spec)
-            _saved[key] = path
-    return path
+        if key not in _saved:
+            _fit_and_register(spark, folder, spec)
+        return _saved[key]
+
+
+def saved_model_path(spark: SparkSession, folder: str, spec: ModelSpec) -> str:
+    """Path of ``spec`` fitted on ``folder``'s sorties, fitting and saving it on first use."""
+    return _saved_entry(spark, folder, spec)[0]
 
 
 def _train(spark: SparkSession, folder: str, spec: ModelSpec) -> DataFrame:
-    path = new_folder(spark, f"model-{spec.label.lower()}")
-    metrics = models.train_job(read_table(spark, folder, "sorties"), path, spec)
     with _lock:
-        _saved[_saved_key(spark, folder, spec)] = path
-    return metrics
+        row = _fit_and_register(spark, folder, spec)
+    return spark.createDataFrame([tuple(row)], models.METRICS_SCHEMA)
 
 
 def train_aircraft_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,13 +330,11 @@ def scoring_accuracy_on_labelled_requests(spark: SparkSession, folder: str) -> D
 
 
 def aircraft_training_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """Training loss of the aircraft perceptron after each solver iteration."""
-    trained = classify.fit_model(read_table(spark, folder, "sorties"), AIRCRAFT_MODEL)
-    try:
-        network = next(s for s in trained.model.stages if hasattr(s, "summary") and hasattr(s, "weights"))
-        history = network.summary().objectiveHistory
-    finally:
-        trained.release()
+    """Training loss of the aircraft perceptron after each solver iteration.
+
+    The loss history of the fit that produced the saved aircraft model.
+    """
+    history = _saved_entry(spark, folder, AIRCRAFT_MODEL)[1]
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, objective double")
 
 

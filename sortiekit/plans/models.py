@@ -20,14 +20,21 @@ from sortiekit.sources.csv import write_prediction_text
 METRICS_SCHEMA = "n_complete bigint, n_train bigint, n_test bigint, n_classes int, accuracy double"
 
 
-def train_job(records: DataFrame, model_path: str, spec: ModelSpec = classify.AIRCRAFT_MODEL) -> DataFrame:
-    """Fit ``spec`` on ``records``, save it to ``model_path`` and return its metrics row."""
+def train_and_save(records: DataFrame, model_path: str, spec: ModelSpec = classify.AIRCRAFT_MODEL):
+    """Fit, save and measure: returns (metrics row, training loss per solver iteration)."""
     trained = classify.fit_model(records, spec)
     try:
         classify.save_model(trained.model, model_path)
         row = classify.training_metrics(trained).first()
+        history = list(classify.network_of(trained.model).summary().objectiveHistory)
     finally:
         trained.release()
+    return row, history
+
+
+def train_job(records: DataFrame, model_path: str, spec: ModelSpec = classify.AIRCRAFT_MODEL) -> DataFrame:
+    """Fit ``spec`` on ``records``, save it to ``model_path`` and return its metrics row."""
+    row, _ = train_and_save(records, model_path, spec)
     return records.sparkSession.createDataFrame([tuple(row)], METRICS_SCHEMA)
 
 
