@@ -145,8 +145,8 @@ SELECT count(*) AS n_rows, count(*) FILTER (WHERE s.PREDICTED_AIRCRAFT = c.VALID
 FROM c LEFT JOIN s ON s.record_id = c.record_id AND s.loaded_at = c.loaded_at
 """
 
-# (session, folder, spec) -> (saved model path, training loss per iteration)
-_saved: dict[tuple, tuple[str, list[float]]] = {}
+# (session, folder, spec) -> (saved model path, training loss per iteration, fitted model)
+_saved: dict[tuple, tuple] = {}
 _lock = threading.Lock()
 
 
@@ -156,12 +156,12 @@ def _saved_key(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple:
 
 def _fit_and_register(spark: SparkSession, folder: str, spec: ModelSpec):
     path = new_folder(spark, f"model-{spec.label.lower()}")
-    row, history = models.train_and_save(read_table(spark, folder, "sorties"), path, spec)
-    _saved[_saved_key(spark, folder, spec)] = (path, history)
+    row, history, model = models.train_and_save(read_table(spark, folder, "sorties"), path, spec)
+    _saved[_saved_key(spark, folder, spec)] = (path, history, model)
     return row
 
 
-def _saved_entry(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple[str, list[float]]:
+def _saved_entry(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple:
     key = _saved_key(spark, folder, spec)
     with _lock:
         if key not in _saved:
@@ -222,28 +222,29 @@ def scoring_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aircraft_model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save, reload and compare: both models must score every request alike."""
-    trained = classify.fit_model(read_table(spark, folder, "sorties"), AIRCRAFT_MODEL)
-    try:
-        path = new_folder(spark, "model-round-trip")
-        classify.save_model(trained.model, path)
-        loaded = models.load_model(path)
-        requests = read_table(spark, folder, "scoring_requests")
-        spec = AIRCRAFT_MODEL
-        compared = [*spec.index_cols, spec.prediction]
-        before = models.predictions(trained.model, spec, requests)
-        after = models.predictions(loaded, spec, requests).select(
-            "request_id", *[F.col(c).alias(f"loaded_{c}") for c in compared])
-        both = before.join(after, "request_id", "full_outer")
-        differs = None
-        for c in compared:
-            d = ~F.col(c).eqNullSafe(F.col(f"loaded_{c}"))
-            differs = d if differs is None else differs | d
-        row = both.agg(F.count(F.col(spec.prediction)).alias("n_scored"),
-                       F.count(F.when(differs, 1)).alias("n_different")).first()
-        n_classes = len(classify.decoder_of(loaded).getLabels())
-    finally:
-        trained.release()
+    """Save, reload and compare: both models must score every request alike.
+
+    The fitted aircraft model still in memory is saved to a new path and
+    loaded back by a fresh reader; both score every scoring request.
+    """
+    fitted = _saved_entry(spark, folder, AIRCRAFT_MODEL)[2]
+    path = new_folder(spark, "model-round-trip")
+    classify.save_model(fitted, path)
+    loaded = models.load_model(path)
+    requests = read_table(spark, folder, "scoring_requests")
+    spec = AIRCRAFT_MODEL
+    compared = [*spec.index_cols, spec.prediction]
+    before = models.predictions(fitted, spec, requests)
+    after = models.predictions(loaded, spec, requests).select(
+        "request_id", *[F.col(c).alias(f"loaded_{c}") for c in compared])
+    both = before.join(after, "request_id", "full_outer")
+    differs = None
+    for c in compared:
+        d = ~F.col(c).eqNullSafe(F.col(f"loaded_{c}"))
+        differs = d if differs is None else differs | d
+    row = both.agg(F.count(F.col(spec.prediction)).alias("n_scored"),
+                   F.count(F.when(differs, 1)).alias("n_different")).first()
+    n_classes = len(classify.decoder_of(loaded).getLabels())
     return spark.createDataFrame([(row["n_scored"], row["n_different"], n_classes)],
                                  "n_scored bigint, n_different bigint, n_classes int")
 

@@ -21,7 +21,10 @@ METRICS_SCHEMA = "n_complete bigint, n_train bigint, n_test bigint, n_classes in
 
 
 def train_and_save(records: DataFrame, model_path: str, spec: ModelSpec = classify.AIRCRAFT_MODEL):
-    """Fit, save and measure: returns (metrics row, training loss per solver iteration)."""
+    """Fit, save and measure.
+
+    Returns (metrics row, training loss per solver iteration, fitted model).
+    """
     trained = classify.fit_model(records, spec)
     try:
         classify.save_model(trained.model, model_path)
@@ -29,12 +32,12 @@ def train_and_save(records: DataFrame, model_path: str, spec: ModelSpec = classi
         history = list(classify.network_of(trained.model).summary().objectiveHistory)
     finally:
         trained.release()
-    return row, history
+    return row, history, trained.model
 
 
 def train_job(records: DataFrame, model_path: str, spec: ModelSpec = classify.AIRCRAFT_MODEL) -> DataFrame:
     """Fit ``spec`` on ``records``, save it to ``model_path`` and return its metrics row."""
-    row, _ = train_and_save(records, model_path, spec)
+    row, _, _ = train_and_save(records, model_path, spec)
     return records.sparkSession.createDataFrame([tuple(row)], METRICS_SCHEMA)
 
 
