@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sortiekit import columns as C
-from sortiekit.operators import duplicates, glossary, profiling, summaries
+from sortiekit.operators import duplicates, glossary, lateness, profiling, summaries
 from sortiekit.plans.sql_text import CELL_LAT, CELL_LON, HAS_COORDINATES, MISSION_DATE, RAW_WEIGHT, quote
 from sortiekit.sources.tables import read_table
 
@@ -326,3 +326,8 @@ def aircraft_mission_function_mix(spark: SparkSession, folder: str) -> DataFrame
 def takeoff_base_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Records, aircraft types and delivered weight per takeoff location."""
     return summaries.takeoff_base_summary(_sorties(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str, lateness_days: int = 30) -> DataFrame:
+    """Per mission day, rows that arrived after a lateness allowance had closed the day."""
+    return lateness.late_arrival_report(_sorties(spark, folder), lateness_days)
