@@ -59,6 +59,7 @@ def test_train_test_split_is_disjoint_and_complete(spark):
 
 def test_sql_view_binds_values(spark):
     from sortiekit.sources.views import sql_view
+    # Made-up weapon codes, one with a quote and a comma.
     df = spark.createDataFrame([("O'X, LARGE", "1"), ("W1", "2")], "WEAPONTYPE string, n string")
     got = sql_view(df, "raw", "SELECT n FROM raw WHERE WEAPONTYPE = :w", {"w": "O'X, LARGE"}).collect()
     assert [r[0] for r in got] == ["1"]

@@ -20,6 +20,7 @@ def test_decimal_number_reads_only_whole_numbers(spark):
 
 
 def test_raw_weight_keeps_zero_and_negative(spark):
+    # Made-up counts and unit weights.
     rows = [("4", "500"), ("0", "500"), ("-1", "500"), ("unk", "500"), ("2", None), (None, "250"), ("2.5", "100")]
     df = spark.createDataFrame(rows, "n string, w string")
     got = [r[0] for r in df.select(raw_weight("n", "w")).collect()]
