@@ -85,7 +85,7 @@ def fit_vocabularies(complete: DataFrame, columns: Sequence[str],
 
 
 def indexer(vocabularies: dict[str, list[str]], columns: Sequence[str], output_cols: Sequence[str],
-            handle_invalid: str = "keep") -> StringIndexerModel:
+            handle_invalid: str = "error") -> StringIndexerModel:
     """A fitted ``StringIndexerModel`` for ``columns`` from given vocabularies.
 
     ``keep`` gives a NULL or unseen value the index equal to the vocabulary
