@@ -51,6 +51,14 @@ RECORDS_WITH_COORDINATES_SQL = f"""
 SELECT record_id, loaded_at, TGTLATDD_DDD_WGS84, TGTLONDDD_DDD_WGS84 FROM sorties WHERE {HAS_COORDINATES}
 """
 
+WEAPON_LAYER_MANIFEST_SQL = f"""
+SELECT substr(regexp_replace(WEAPONTYPE, '[^A-Za-z0-9]+', '_', 'g'), 1, 48) || '-' || substr(sha256(WEAPONTYPE), 1, 16)
+         AS layer,
+       WEAPONTYPE, count(*) AS n_points, count(w) AS n_weighted, sum(w) AS total_weight
+FROM (SELECT WEAPONTYPE, {RAW_WEIGHT} AS w FROM sorties WHERE WEAPONTYPE IS NOT NULL AND {HAS_COORDINATES})
+GROUP BY WEAPONTYPE
+"""
+
 COMPLETE_CASES_SQL = f"""
 SELECT record_id, loaded_at, VALID_AIRCRAFT_ROOT, COUNTRYFLYINGMISSION, TGTTYPE, WEAPONTYPE, FLTHOURS,
        PERIODOFDAY, WEAPONSLOADEDWEIGHT
@@ -84,6 +92,13 @@ def weighted_points_all_weapons(spark: SparkSession, folder: str) -> DataFrame:
                                               new_folder(spark, "weapon-layers"))
 
 
+def weapon_layer_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every weapon code's weighted points as layers, then index the layers."""
+    path = new_folder(spark, "weapon-layers")
+    extracts.weighted_point_layers_job(read_table(spark, folder, "sorties"), path)
+    return extracts.layer_manifest(spark, path)
+
+
 def attribute_points_all_values(spark: SparkSession, folder: str, column: str = C.TARGET_TYPE) -> DataFrame:
     """Attribute points of every value of ``column``, one CSV folder per value."""
     return extracts.attribute_point_layers_job(read_table(spark, folder, "sorties"), column,

@@ -7,6 +7,7 @@ and write into a caller-given folder that must not exist yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sortiekit import columns as C
 from sortiekit.operators.points import (
@@ -57,6 +58,18 @@ def weighted_point_layers_job(records: DataFrame, out_path: str) -> DataFrame:
     return read_csv_layers(records.sparkSession, out_path, schema).drop("layer")
 
 
+def layer_manifest(spark: SparkSession, path: str, value_col: str = C.WEAPON_TYPE) -> DataFrame:
+    """Index of a written weighted-point layer folder: per layer, its value, rows and weight.
+
+    Read from the files themselves, so it describes what was written.
+    """
+    schema = f"`{value_col}` string, `{C.LATITUDE}` string, `{C.LONGITUDE}` string, raw_weight double"
+    layers = read_csv_layers(spark, path, schema)
+    return layers.groupBy("layer", value_col).agg(
+        F.count(F.lit(1)).alias("n_points"), F.count("raw_weight").alias("n_weighted"),
+        F.sum("raw_weight").alias("total_weight"))
+
+
 def attribute_point_layers_job(records: DataFrame, column: str, out_path: str) -> DataFrame:
     """Attribute points of every value of ``column``, one folder per value."""
     points = attribute_points_all_values(records, column)
