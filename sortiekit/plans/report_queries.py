@@ -141,6 +141,18 @@ SELECT TAKEOFFLOCATION, count(*) AS n_rows, count(DISTINCT VALID_AIRCRAFT_ROOT)
 FROM sorties GROUP BY TAKEOFFLOCATION
 """
 
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH r AS (SELECT date_diff('day', DATE '1970-01-01', {MISSION_DATE}) AS day,
+                  CAST(floor(epoch(loaded_at) / 3600) AS BIGINT) AS slot, {RAW_WEIGHT} AS w
+           FROM sorties WHERE {MISSION_DATE} IS NOT NULL),
+l AS (SELECT slot, max(day) AS latest FROM r GROUP BY slot),
+m AS (SELECT slot, max(latest) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30
+             AS watermark FROM l)
+SELECT CAST(DATE '1970-01-01' + CAST(day AS INT) AS DATE) AS mission_day, count(*) AS n_rows,
+       count(*) FILTER (WHERE day + 1 <= watermark) AS n_late, sum(w) FILTER (WHERE day + 1 <= watermark) AS late_weight
+FROM r JOIN m USING (slot) GROUP BY day
+"""
+
 
 def _profile_select(c: str) -> str:
     if c in _TEXT_COLUMNS:
