@@ -84,7 +84,7 @@ NETWORK_INPUT = "scaled_features"
 
 @dataclass
 class TrainedModel:
-    """A fitted pipeline with the data it was fitted and tested on."""
+    """A fitted pipeline with its encoded complete cases (cached) and their two sides."""
 
     model: PipelineModel
     spec: ModelSpec
