@@ -40,17 +40,45 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def frequency_rank(counts: DataFrame, group: str = "column_name", value: str = "value", count: str = "n_rows",
+                   slices: int | None = None) -> DataFrame:
+    """Append ``idx``: the 0-based rank within ``group`` by descending count, ties by ascending value.
+
+    No window ever holds a whole group, so a column with millions of
+    distinct values is ranked by many tasks:
+
+    * values with a larger count are counted by a running sum over the
+      group's distinct counts (at most about sqrt(2 x rows) of them);
+    * values with the same count and a smaller value: the values are
+      range-partitioned in rank order into ``slices``, ranked within each
+      slice, and offset by the sizes of the earlier slices.
+
+    Spark orders text by its UTF-8 bytes, which is code point order.
+    """
+    slices = slices or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_count = counts.groupBy(group, count).agg(F.count(F.lit(1)).alias("_k"))
+    larger = Window.partitionBy(group).orderBy(F.col(count).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = per_count.select(group, count, F.coalesce(F.sum("_k").over(larger), F.lit(0)).alias("_above"))
+    ranged = (counts.repartitionByRange(slices, F.col(group), F.col(count).desc(), F.col(value))
+              .withColumn("_slice", F.spark_partition_id()))
+    within = Window.partitionBy("_slice", group, count).orderBy(F.col(value).asc())
+    local = ranged.withColumn("_local", F.row_number().over(within))
+    sizes = local.groupBy("_slice", group, count).agg(F.max("_local").alias("_n"))
+    earlier = Window.partitionBy(group, count).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", group, count, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = local.join(offsets, ["_slice", group, count]).join(above, [group, count])
+    idx = (F.col("_above") + F.col("_offset") + F.col("_local") - 1).cast("int")
+    return ranked.select(*[c for c in counts.columns], idx.alias("idx"))
+
+
 def category_vocabulary(df: DataFrame, columns: Sequence[str] = C.MODEL_COLUMNS) -> DataFrame:
     """Each column's values with their index among complete cases.
 
     idx is 0 for the commonest value, then by descending count, ties by
-    ascending code point (Spark orders text by UTF-8 bytes, which is code
-    point order).  The ranking window runs over distinct values only.
+    ascending code point.
     """
     counts = category_counts(filter_complete_cases(df, columns), columns)
-    order = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("value").asc())
-    return counts.select("column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("idx"),
-                         "n_rows")
+    return frequency_rank(counts).select("column_name", "value", "idx", "n_rows")
 
 
 def feature_cardinality_check(df: DataFrame, columns: Sequence[str] = C.MODEL_COLUMNS,
@@ -130,11 +158,12 @@ def holdout_split(df: DataFrame, key: str = C.RECORD_ID, columns: Sequence[str]
 def label_class_distribution(df: DataFrame, label: str = C.AIRCRAFT,
                              columns: Sequence[str] = C.MODEL_COLUMNS) -> DataFrame:
     """Rows, share and class index of each label among complete cases."""
-    counts = filter_complete_cases(df, columns).groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
-    order = Window.orderBy(F.col("n_rows").desc(), F.col(label).asc())
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return counts.select(label, "n_rows", (F.col("n_rows") / total).alias("share"),
-                         (F.row_number().over(order) - 1).cast("int").alias("label"))
+    counts = (filter_complete_cases(df, columns).groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
+              .withColumn("_all", F.lit(0)))
+    total = counts.groupBy("_all").agg(F.sum("n_rows").alias("_total"))
+    ranked = frequency_rank(counts, group="_all", value=label).join(total, "_all")
+    return ranked.select(label, "n_rows", (F.col("n_rows") / F.col("_total")).alias("share"),
+                         F.col("idx").alias("label"))
 
 
 def majority_class_baseline(df: DataFrame, labels: dict[str, str],
@@ -146,12 +175,10 @@ def majority_class_baseline(df: DataFrame, labels: dict[str, str],
     """
     complete = filter_complete_cases(df, columns)
     counts = category_counts(complete, list(labels.values()))
-    order = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("value").asc())
-    totals = F.sum("n_rows").over(Window.partitionBy("column_name"))
-    ranked = counts.select("column_name", "value", "n_rows", totals.alias("n_complete"),
-                           F.row_number().over(order).alias("r")).where(F.col("r") == 1)
+    totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("n_complete"))
+    top = frequency_rank(counts).where(F.col("idx") == 0).join(totals, "column_name")
     models = complete.sparkSession.createDataFrame(list(labels.items()), "model string, column_name string")
-    out = models.join(ranked, "column_name", "left")
+    out = models.join(top, "column_name", "left")
     n = F.coalesce(F.col("n_complete"), F.lit(0).cast("bigint"))
     return out.select("model", n.alias("n_complete"), F.col("value").alias("majority_label"),
                       (F.col("n_rows") / F.col("n_complete")).alias("share"))

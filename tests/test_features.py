@@ -65,3 +65,18 @@ def test_sql_view_binds_values(spark):
     assert [r[0] for r in got] == ["1"]
     again = sql_view(df, "raw", "SELECT count(*) FROM global_temp.raw", global_view=True).first()[0]
     assert again == 2
+
+
+def test_frequency_rank_spans_many_slices(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up values: many share a count, so ties span several slices.
+    rows = [("a" if i % 3 else "b", f"v{rng.randint(0, 10**9):09d}-{i}", rng.choice([1, 2, 2, 3, 50]))
+            for i in range(5000)]
+    counts = spark.createDataFrame(rows, "column_name string, value string, n_rows bigint")
+    got = {(r["column_name"], r["value"]): r["idx"] for r in features.frequency_rank(counts, slices=7).collect()}
+    expected = {}
+    for group in ("a", "b"):
+        ranked = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))
+        expected.update({(group, r[1]): i for i, r in enumerate(ranked)})
+    assert got == expected
