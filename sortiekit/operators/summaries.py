@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortiekit import columns as C
-from sortiekit.functions.coordinates import has_coordinates, with_coordinate_cells
+from sortiekit.functions.coordinates import (
+    LATITUDE_RANGE,
+    LONGITUDE_RANGE,
+    has_coordinates,
+    with_coordinate_cells,
+    with_coordinate_parts,
+)
 from sortiekit.functions.dates import mission_date
 from sortiekit.functions.numbers import raw_weight
 from sortiekit.operators.filters import equals_value
@@ -169,3 +175,24 @@ def takeoff_base_summary(df: DataFrame) -> DataFrame:
     return (_weighted(df).groupBy(C.TAKEOFF)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct(C.AIRCRAFT).alias("n_aircraft"),
                  F.sum("raw_weight").alias("total_weight")))
+
+
+def weapon_layer_bounds(df: DataFrame) -> DataFrame:
+    """Per weapon code, the bounding box of its usable target coordinates.
+
+    Each coordinate is parsed once; extremes are taken on the exact decimal
+    values and reported as doubles, with the layer's located and usable
+    point counts.
+    """
+    located = df.where(F.col(C.WEAPON_TYPE).isNotNull() & has_coordinates(C.LATITUDE, C.LONGITUDE))
+    parts = with_coordinate_parts(with_coordinate_parts(located.select(C.WEAPON_TYPE, C.LATITUDE, C.LONGITUDE),
+                                                        C.LATITUDE, "_lat"), C.LONGITUDE, "_lon")
+    usable = (F.abs(F.col("_lat_value")) <= LATITUDE_RANGE) & (F.abs(F.col("_lon_value")) <= LONGITUDE_RANGE)
+    usable = usable & ~((F.abs(F.col("_lat_value")) == LATITUDE_RANGE) & F.col("_lat_cut"))
+    usable = F.coalesce(usable & ~((F.abs(F.col("_lon_value")) == LONGITUDE_RANGE) & F.col("_lon_cut")), F.lit(False))
+    lat = F.when(usable, F.col("_lat_value"))
+    lon = F.when(usable, F.col("_lon_value"))
+    return parts.groupBy(C.WEAPON_TYPE).agg(
+        F.count(F.lit(1)).alias("n_located"), F.count(lat).alias("n_usable"),
+        F.min(lat).cast("double").alias("min_lat"), F.max(lat).cast("double").alias("max_lat"),
+        F.min(lon).cast("double").alias("min_lon"), F.max(lon).cast("double").alias("max_lon"))

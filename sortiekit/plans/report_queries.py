@@ -154,6 +154,23 @@ FROM r JOIN m USING (slot) GROUP BY day
 """
 
 
+def _usable(x: str, limit: int) -> str:
+    return (f"(regexp_full_match({x}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"AND abs(TRY_CAST({x} AS DECIMAL(38,12))) <= {limit})")
+
+
+_BOTH_USABLE = f"({_usable('TGTLATDD_DDD_WGS84', 90)} AND {_usable('TGTLONDDD_DDD_WGS84', 180)})"
+WEAPON_LAYER_BOUNDS_SQL = f"""
+SELECT WEAPONTYPE, count(*) AS n_located, count(*) FILTER (WHERE {_BOTH_USABLE}) AS n_usable,
+       CAST(min(CASE WHEN {_BOTH_USABLE} THEN TRY_CAST(TGTLATDD_DDD_WGS84 AS DECIMAL(38,12)) END) AS DOUBLE) AS min_lat,
+       CAST(max(CASE WHEN {_BOTH_USABLE} THEN TRY_CAST(TGTLATDD_DDD_WGS84 AS DECIMAL(38,12)) END) AS DOUBLE) AS max_lat,
+       CAST(min(CASE WHEN {_BOTH_USABLE} THEN TRY_CAST(TGTLONDDD_DDD_WGS84 AS DECIMAL(38,12)) END) AS DOUBLE) AS min_lon,
+       CAST(max(CASE WHEN {_BOTH_USABLE} THEN TRY_CAST(TGTLONDDD_DDD_WGS84 AS DECIMAL(38,12)) END) AS DOUBLE) AS max_lon
+FROM sorties WHERE WEAPONTYPE IS NOT NULL AND {HAS_COORDINATES}
+GROUP BY WEAPONTYPE
+"""
+
+
 def _profile_select(c: str) -> str:
     if c in _TEXT_COLUMNS:
         empty = f"count(*) FILTER (WHERE {c} = '')"
@@ -343,3 +360,8 @@ def takeoff_base_summary(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, folder: str, lateness_days: int = 30) -> DataFrame:
     """Per mission day, rows that arrived after a lateness allowance had closed the day."""
     return lateness.late_arrival_report(_sorties(spark, folder), lateness_days)
+
+
+def weapon_layer_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weapon code, the bounding box of its usable target coordinates."""
+    return summaries.weapon_layer_bounds(_sorties(spark, folder))
