@@ -15,7 +15,7 @@ from sortiekit import columns as C
 from sortiekit.functions.numbers import decimal_number
 from sortiekit.functions.text import strip_white_space
 from sortiekit.operators.joins import join_reference
-from sortiekit.operators.summaries import cell_totals, weight_by
+from sortiekit.operators.summaries import cell_totals, top_target_cells_by_weight, weight_by
 
 
 def weight_by_weapon_class(records: DataFrame, weapons: DataFrame) -> DataFrame:
@@ -90,3 +90,18 @@ def weapon_class_grid(records: DataFrame, weapons: DataFrame) -> DataFrame:
     classed = join_reference(per_code, weapons.select(C.WEAPON_TYPE, "weapon_class"), on=C.WEAPON_TYPE)
     return classed.groupBy("weapon_class", "cell_lat", "cell_lon").agg(
         F.sum("n_points").alias("n_points"), F.sum("total_weight").alias("total_weight"))
+
+
+def target_cell_weapon_mix(records: DataFrame, weapons: DataFrame, k: int = 20) -> DataFrame:
+    """For the ``k`` most-hit target cells, each weapon class's share of the cell's weight.
+
+    The top-k table holds at most ``k`` rows, so it is broadcast to the
+    per-(class, cell) totals; records are folded per code and cell first.
+    """
+    top = top_target_cells_by_weight(records, k).select("rank", "cell_lat", "cell_lon",
+                                                        F.col("total_weight").alias("cell_weight"))
+    classes = weapon_class_grid(records, weapons)
+    mixed = classes.join(F.broadcast(top), ["cell_lat", "cell_lon"])
+    share = F.col("total_weight") / F.col("cell_weight")
+    return mixed.select("rank", "cell_lat", "cell_lon", "weapon_class", "n_points", "total_weight",
+                        share.alias("share"))

@@ -171,6 +171,15 @@ GROUP BY WEAPONTYPE
 """
 
 
+TARGET_CELL_WEAPON_MIX_SQL = f"""
+WITH top AS (SELECT rank, cell_lat, cell_lon, total_weight AS cell_weight FROM ({TOP_TARGET_CELLS_BY_WEIGHT_SQL})),
+classes AS ({WEAPON_CLASS_GRID_SQL})
+SELECT top.rank, classes.cell_lat, classes.cell_lon, classes.weapon_class, classes.n_points, classes.total_weight,
+       classes.total_weight / top.cell_weight AS share
+FROM classes JOIN top ON classes.cell_lat = top.cell_lat AND classes.cell_lon = top.cell_lon
+"""
+
+
 def _profile_select(c: str) -> str:
     if c in _TEXT_COLUMNS:
         empty = f"count(*) FILTER (WHERE {c} = '')"
@@ -365,3 +374,8 @@ def late_arrival_report(spark: SparkSession, folder: str, lateness_days: int = 3
 def weapon_layer_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Per weapon code, the bounding box of its usable target coordinates."""
     return summaries.weapon_layer_bounds(_sorties(spark, folder))
+
+
+def target_cell_weapon_mix(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """For the most-hit target cells, each weapon class's share of their delivered weight."""
+    return glossary.target_cell_weapon_mix(_sorties(spark, folder), read_table(spark, folder, "weapon_glossary"), k)

@@ -16,7 +16,8 @@ REPORTS = ["weight_by_weapon_type", "top_weapon_types_by_weight", "weight_by_cou
            "weight_by_weapon_class", "aircraft_role_summary", "unknown_weapon_codes", "weapon_unit_weight_check",
            "weighted_point_grid", "attribute_point_grid_counts", "top_target_cells_by_weight", "monthly_delivery_series",
            "aircraft_weapon_mix", "approx_weight_quantiles", "coordinate_quality_report", "mission_date_quality",
-           "exact_duplicate_records", "resent_records", "weapon_class_grid", "aircraft_mission_function_mix"]
+           "exact_duplicate_records", "resent_records", "weapon_class_grid", "aircraft_mission_function_mix",
+           "takeoff_base_summary", "late_arrival_report", "weapon_layer_bounds", "target_cell_weapon_mix"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
