@@ -72,6 +72,13 @@ def weight_by_country_and_year(df: DataFrame) -> DataFrame:
     return weight_by(df, F.col(C.COUNTRY), year).select(C.COUNTRY, "mission_year", "n_rows", "total_weight")
 
 
+def mission_function_by_year(df: DataFrame) -> DataFrame:
+    """Records and delivered weight per mission function and mission year (NULL for bad dates)."""
+    year = F.when(mission_date(C.MISSION_DATE).isNotNull(),
+                  F.substring(C.MISSION_DATE, 1, 4).cast("int")).alias("mission_year")
+    return weight_by(df, F.col(C.MISSION_FUNCTION), year)
+
+
 def weight_by_target_type(df: DataFrame) -> DataFrame:
     """Records, located records and weight per recorded target type."""
     located = F.count(F.when(has_coordinates(C.LATITUDE, C.LONGITUDE), 1)).alias("n_located")

@@ -180,6 +180,15 @@ FROM classes JOIN top ON classes.cell_lat = top.cell_lat AND classes.cell_lon =
 """
 
 
+MISSION_FUNCTION_BY_YEAR_SQL = f"""
+SELECT MFUNC_DESC, mission_year, count(*) AS n_rows, count(w) AS n_weighted, sum(w) AS total_weight
+FROM (SELECT MFUNC_DESC,
+             CASE WHEN {MISSION_DATE} IS NOT NULL THEN CAST(substr(MSNDATE, 1, 4) AS INT) END AS mission_year,
+             {RAW_WEIGHT} AS w FROM sorties)
+GROUP BY MFUNC_DESC, mission_year
+"""
+
+
 def _profile_select(c: str) -> str:
     if c in _TEXT_COLUMNS:
         empty = f"count(*) FILTER (WHERE {c} = '')"
@@ -379,3 +388,8 @@ def weapon_layer_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def target_cell_weapon_mix(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """For the most-hit target cells, each weapon class's share of their delivered weight."""
     return glossary.target_cell_weapon_mix(_sorties(spark, folder), read_table(spark, folder, "weapon_glossary"), k)
+
+
+def mission_function_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and delivered weight per mission function and mission year."""
+    return summaries.mission_function_by_year(_sorties(spark, folder))
