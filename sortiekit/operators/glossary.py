@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortiekit import columns as C
+from sortiekit.functions.dates import mission_date
 from sortiekit.functions.numbers import decimal_number
 from sortiekit.functions.text import strip_white_space
 from sortiekit.operators.joins import join_reference
@@ -105,3 +106,18 @@ def target_cell_weapon_mix(records: DataFrame, weapons: DataFrame, k: int = 20)
     share = F.col("total_weight") / F.col("cell_weight")
     return mixed.select("rank", "cell_lat", "cell_lon", "weapon_class", "n_points", "total_weight",
                         share.alias("share"))
+
+
+def country_weapon_class_by_year(records: DataFrame, weapons: DataFrame) -> DataFrame:
+    """Rows and delivered weight per flying country, glossary weapon class and mission year.
+
+    Records fold to (country, code, year) totals before they meet the
+    glossary; unlisted or NULL codes get a NULL class, invalid dates a NULL
+    year.
+    """
+    year = F.when(mission_date(C.MISSION_DATE).isNotNull(),
+                  F.substring(C.MISSION_DATE, 1, 4).cast("int")).alias("mission_year")
+    per_code = weight_by(records, F.col(C.COUNTRY), F.col(C.WEAPON_TYPE), year)
+    classed = join_reference(per_code, weapons.select(C.WEAPON_TYPE, "weapon_class"), on=C.WEAPON_TYPE, how="left")
+    return classed.groupBy(C.COUNTRY, "weapon_class", "mission_year").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total_weight").alias("total_weight"))

@@ -189,6 +189,16 @@ GROUP BY MFUNC_DESC, mission_year
 """
 
 
+COUNTRY_WEAPON_CLASS_BY_YEAR_SQL = f"""
+SELECT COUNTRYFLYINGMISSION, g.weapon_class, mission_year, count(*) AS n_rows, sum(w) AS total_weight
+FROM (SELECT COUNTRYFLYINGMISSION, WEAPONTYPE,
+             CASE WHEN {MISSION_DATE} IS NOT NULL THEN CAST(substr(MSNDATE, 1, 4) AS INT) END AS mission_year,
+             {RAW_WEIGHT} AS w FROM sorties) s
+LEFT JOIN weapon_glossary g ON s.WEAPONTYPE = g.WEAPONTYPE
+GROUP BY COUNTRYFLYINGMISSION, g.weapon_class, mission_year
+"""
+
+
 def _profile_select(c: str) -> str:
     if c in _TEXT_COLUMNS:
         empty = f"count(*) FILTER (WHERE {c} = '')"
@@ -393,3 +403,8 @@ def target_cell_weapon_mix(spark: SparkSession, folder: str, k: int = 20) -> Dat
 def mission_function_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Records and delivered weight per mission function and mission year."""
     return summaries.mission_function_by_year(_sorties(spark, folder))
+
+
+def country_weapon_class_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and delivered weight per flying country, weapon class and mission year."""
+    return glossary.country_weapon_class_by_year(_sorties(spark, folder), read_table(spark, folder, "weapon_glossary"))

@@ -17,7 +17,8 @@ REPORTS = ["weight_by_weapon_type", "top_weapon_types_by_weight", "weight_by_cou
            "weighted_point_grid", "attribute_point_grid_counts", "top_target_cells_by_weight", "monthly_delivery_series",
            "aircraft_weapon_mix", "approx_weight_quantiles", "coordinate_quality_report", "mission_date_quality",
            "exact_duplicate_records", "resent_records", "weapon_class_grid", "aircraft_mission_function_mix",
-           "takeoff_base_summary", "late_arrival_report", "weapon_layer_bounds", "target_cell_weapon_mix"]
+           "takeoff_base_summary", "late_arrival_report", "weapon_layer_bounds", "target_cell_weapon_mix",
+           "mission_function_by_year", "country_weapon_class_by_year"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -28,7 +29,8 @@ def test_reports_stay_in_the_jvm_and_aggregate_before_shuffling(spark, name):
         assert "partial_" in plan, "an aggregation must fold rows per task before the shuffle"
 
 
-@pytest.mark.parametrize("name", ["weight_by_weapon_class", "aircraft_role_summary", "weapon_unit_weight_check"])
+@pytest.mark.parametrize("name", ["weight_by_weapon_class", "aircraft_role_summary", "weapon_unit_weight_check",
+                                  "country_weapon_class_by_year"])
 def test_glossary_joins_meet_aggregates_not_records(spark, name):
     plan = _plan(getattr(R, name)(spark, data_folder("sf0.001")))
     assert "BroadcastHashJoin" in plan
