@@ -1,0 +1,35 @@
+"""Connected components of a graph given by its edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sortiekit.llm.workspace import Workspace
+
+
+def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """Label each node of ``edges`` (``a``, ``b``: long) with the smallest node it reaches.
+
+    Every round takes the smallest label among a node's neighbours and then the
+    label of that label, so that paths halve.  Partial aggregation keeps a node
+    with very many edges from weighing on one task; each round is written to the
+    shared folder.  Returns ``node``, ``component``.
+    """
+    both = workspace.save(edges.where("a != b").select(F.explode(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*").distinct())
+    labels = workspace.save(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")))
+    while True:
+        near = (both.join(labels.select(F.col("node").alias("b"), "component"), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
+        lower = labels.join(near, "node").select("node", F.col("component").alias("before"),
+                                                 F.least("component", "near").alias("target"))
+        jump = labels.select(F.col("node").alias("target"), F.col("component").alias("beyond"))
+        after = workspace.save(lower.join(jump, "target", "left").select(
+            "node", F.least("target", "beyond").alias("component"), "before"))
+        changed = after.where("component != before").limit(1).count()
+        workspace.drop(labels)
+        labels = after
+        if not changed:
+            workspace.drop(both)
+            return labels.select("node", "component")

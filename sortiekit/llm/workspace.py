@@ -1,0 +1,30 @@
+"""Intermediate results in the shared folder, so that lost executors cost little."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sortiekit.runtime import new_folder
+
+
+class Workspace:
+    """Writes intermediate tables under the cluster's shared folder and rereads them.
+
+    ``drop`` deletes tables that this workspace wrote and nothing else.
+    """
+
+    def __init__(self, spark, name: str):
+        self._spark, self._name, self._folders = spark, name, {}
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        folder = new_folder(self._spark, self._name)
+        frame.write.parquet(folder)
+        saved = self._spark.read.schema(frame.schema).parquet(folder)
+        self._folders[id(saved)] = (saved, folder)
+        return saved
+
+    def drop(self, *frames: DataFrame) -> None:
+        for frame in frames:
+            _, folder = self._folders.pop(id(frame))
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
