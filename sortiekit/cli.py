@@ -1,7 +1,7 @@
 """Command-line entry points.
 
     python -m sortiekit.cli create  --input RECORDS --model MODEL [--target aircraft|target_type]
-    python -m sortiekit.cli use     --input REQUESTS --output OUT --model MODEL [--quarantine Q]
+    python -m sortiekit.cli use     --input REQUESTS --output OUT --model MODEL [--quarantine Q] [--single-file]
     python -m sortiekit.cli weighted-points  --input RECORDS --weapon CODE --output OUT [--single-file]
     python -m sortiekit.cli attribute-points --input RECORDS --column COL --value VALUE --output OUT
 
@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     use.add_argument("--output", required=True)
     use.add_argument("--model", required=True)
     use.add_argument("--quarantine")
+    use.add_argument("--single-file", action="store_true")
     use.add_argument("--target", choices=sorted(MODELS), default="aircraft")
     wp = sub.add_parser("weighted-points", help="extract one weapon type's weighted points")
     wp.add_argument("--input", required=True)
@@ -60,7 +61,8 @@ def main(argv: list[str] | None = None) -> None:
         row = models.train_job(records, args.model, MODELS[args.target]).first()
         print(json.dumps(row.asDict()))
     elif args.mode == "use":
-        models.predict_job(spark, records, args.output, args.model, MODELS[args.target], args.quarantine)
+        models.predict_job(spark, records, args.output, args.model, MODELS[args.target], args.quarantine,
+                           single_file=args.single_file)
     elif args.mode == "weighted-points":
         extracts.weighted_points_job(records, args.weapon, args.output, args.single_file)
     else:

@@ -28,13 +28,13 @@ from sortiekit.functions._cols import as_column
 from sortiekit.functions.text import is_blank
 
 # Whole-text pattern of a coordinate: sign, integer digits, optional fraction.
-COORDINATE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+COORDINATE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 LATITUDE_RANGE = 90
 LONGITUDE_RANGE = 180
 
 _FRACTION_DIGITS = 30
 _LEADING_PART = r"^[+-]?[0-9]+(\.[0-9]{1,30})?"
-_CUT_PART = r"\.[0-9]{30}([0-9]*)$"
+_CUT_PART = r"\.[0-9]{30}([0-9]*)\z"
 _VALUE_TYPE = f"decimal({_FRACTION_DIGITS + 3},{_FRACTION_DIGITS})"
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sortiekit.functions._cols import as_column
 
 # Whole-text pattern of a decimal number: sign, digits, fraction, exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def is_decimal_number(c: str | Column) -> Column:

@@ -28,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,34 +97,32 @@ class TrainedModel:
         self.complete.unpersist()
 
 
-def _min_parallel(df: DataFrame) -> DataFrame:
-    """Spread a small input over every core; leave a large one as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def carried(records: DataFrame, spec: ModelSpec) -> list[str]:
+    """The carried columns that the records have: a plain delivery may have the model's columns only."""
+    return [c for c in spec.carry if c in records.columns]
+
+
+def split_key(records: DataFrame, spec: ModelSpec) -> Column:
+    """What decides a record's side: its key or, without one, its values, so that copies stay together."""
+    return F.col(spec.key) if spec.key in records.columns else F.xxhash64(*spec.model_columns)
 
 
 def complete_cases_for(records: DataFrame, spec: ModelSpec) -> DataFrame:
-    cols = list(dict.fromkeys([*spec.carry, *spec.model_columns]))
+    cols = list(dict.fromkeys([*carried(records, spec), *spec.model_columns]))
     return filter_complete_cases(records, spec.model_columns).select(*cols)
 
 
 def _encoded_cases(records: DataFrame, spec: ModelSpec, vocab: dict[str, list[str]]) -> tuple[DataFrame, list]:
-    """Complete cases as (carried columns, label index, feature vector, side), cached.
-
-    Only these numbers are cached for the passes of a fit - not the text of
-    the records - and a small input is first spread over every core.
-    """
+    """Complete cases as (carried columns, label index, feature vector, side)."""
     label_indexer = indexer(vocab, [spec.label], [LABEL_INDEX], handle_invalid="keep")
     feature_indexer = indexer(vocab, spec.features, spec.index_cols, handle_invalid="keep")
     assembler = VectorAssembler(inputCols=list(spec.index_cols), outputCol=FEATURES)
     complete = complete_cases_for(records, spec)
     encoded = assembler.transform(feature_indexer.transform(label_indexer.transform(complete)))
-    side = holdout_side(spec.key, spec.split_seed, spec.train_percent).alias("side")
-    encoded = encoded.select(*spec.carry, LABEL_INDEX, FEATURES, side)
-    encoded = _min_parallel(encoded).persist(StorageLevel.MEMORY_AND_DISK)
-    return encoded, [label_indexer, feature_indexer, assembler]
+    key = split_key(complete, spec)
+    side = holdout_side(key, spec.split_seed, spec.train_percent)
+    return encoded.select(*carried(records, spec), LABEL_INDEX, FEATURES, side.alias("side"),
+                          F.xxhash64(key).alias("spread")), [label_indexer, feature_indexer, assembler]
 
 
 def fit_model(records: DataFrame, spec: ModelSpec = AIRCRAFT_MODEL) -> TrainedModel:
@@ -137,6 +136,9 @@ def fit_model(records: DataFrame, spec: ModelSpec = AIRCRAFT_MODEL) -> TrainedMo
     vocab = fit_vocabularies(complete_cases_for(records, spec), spec.model_columns, spec.max_categories)
     labels = vocab[spec.label]
     encoded, encoders = _encoded_cases(records, spec, vocab)
+    # the passes of a fit read numbers only, dealt evenly over the session's partitions
+    slices = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = encoded.repartition(slices, "spread").persist(StorageLevel.MEMORY_AND_DISK)
     train = encoded.where(F.col("side") == "train")
     test = encoded.where(F.col("side") == "test")
     scaler = StandardScaler(inputCol=FEATURES, outputCol=NETWORK_INPUT, withMean=True, withStd=True).fit(train)
@@ -249,7 +251,10 @@ def score(model: PipelineModel, spec: ModelSpec, requests: DataFrame, keep_unsee
 
 
 def quarantine(model: PipelineModel, spec: ModelSpec, requests: DataFrame, key: str) -> DataFrame:
-    """Requests that cannot be scored: (key, first faulty feature column, 'null' or 'unseen')."""
+    """Requests that cannot be scored: (key, first faulty feature column, 'null' or 'unseen').
+
+    Requests without the key column are told by their feature values instead.
+    """
     indexed = index_features(model, spec, requests)
     sizes = [len(v) for v in feature_indexer_of(model, spec).labelsArray]
     faults = [F.when(F.col(i) >= F.lit(float(s)), F.lit(n)) for n, (i, s) in enumerate(zip(spec.index_cols, sizes))]
@@ -257,8 +262,9 @@ def quarantine(model: PipelineModel, spec: ModelSpec, requests: DataFrame, key:
     names = F.array(*[F.lit(c) for c in spec.features])
     values = F.array(*[F.col(c) for c in spec.features])
     faulty = indexed.withColumn("fault", first).where(F.col("fault").isNotNull())
+    told_by = [key] if key in requests.columns else list(spec.features)
     return faulty.select(
-        key, F.element_at(names, F.col("fault") + 1).alias("column_name"),
+        *told_by, F.element_at(names, F.col("fault") + 1).alias("column_name"),
         F.when(F.element_at(values, F.col("fault") + 1).isNull(), F.lit("null")).otherwise(F.lit("unseen"))
         .alias("problem"))
 
@@ -273,18 +279,22 @@ def fixed_network(records: DataFrame, spec: ModelSpec = AIRCRAFT_MODEL, hidden:
     """A perceptron with formula weights, to check the scoring path without training.
 
     MLlib returns the initial weights unchanged when asked for no solver
-    iterations, so this fits with ``maxIter=0`` and ``initialWeights``.  The
-    output layer has exactly one unit per class, and the inputs are the raw
-    indices.  ``complete`` holds the encoded complete cases, cached.
+    iterations, so a fit on one row with ``maxIter=0`` wraps them.  The output
+    layer has exactly one unit per class, and the inputs are the raw indices.
+    ``complete`` holds the encoded complete cases, not cached.  Without complete
+    cases there are no classes, and the model has no network.
     """
     vocab = fit_vocabularies(complete_cases_for(records, spec), spec.model_columns, spec.max_categories)
     labels = vocab[spec.label]
     encoded, encoders = _encoded_cases(records, spec, vocab)
+    if not labels:
+        return TrainedModel(model=PipelineModel(stages=encoders), spec=spec, complete=encoded, train=encoded, test=encoded)
     layers = [len(spec.features), *hidden, len(labels)]
+    one_row = records.sparkSession.createDataFrame([(0.0, Vectors.dense([0.0] * len(spec.features)))], [LABEL_INDEX, FEATURES])
     perceptron = MultilayerPerceptronClassifier(
         layers=layers, maxIter=0, initialWeights=fixed_weights(layers), blockSize=spec.block_size,
         labelCol=LABEL_INDEX, featuresCol=FEATURES, predictionCol="network_prediction",
-        probabilityCol="network_probability").fit(encoded)
+        probabilityCol="network_probability").fit(one_row)
     decoder = LabelDecoder(rawCol="rawPrediction", indexCol="prediction", labelCol=spec.prediction, labels=labels)
     model = PipelineModel(stages=[*encoders, perceptron, decoder])
     return TrainedModel(model=model, spec=spec, complete=encoded, train=encoded, test=encoded)

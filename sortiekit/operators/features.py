@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sortiekit import columns as C
 from sortiekit.operators.filters import filter_complete_cases
 from sortiekit.operators.profiling import stacked_values
+from sortiekit.runtime import new_folder
 
 # Most distinct values a column may have and still be indexed.
 DEFAULT_CATEGORY_LIMIT = 10_000
@@ -51,7 +52,9 @@ def frequency_rank(counts: DataFrame, group: str = "column_name", value: str = "
       group's distinct counts (at most about sqrt(2 x rows) of them);
     * values with the same count and a smaller value: the values are
       range-partitioned in rank order into ``slices``, ranked within each
-      slice, and offset by the sizes of the earlier slices.
+      slice, and offset by the sizes of the earlier slices.  The slices are
+      written once to the shared folder, since sampled bounds may differ from
+      one evaluation to the next.
 
     Spark orders text by its UTF-8 bytes, which is code point order.
     """
@@ -59,8 +62,11 @@ def frequency_rank(counts: DataFrame, group: str = "column_name", value: str = "
     per_count = counts.groupBy(group, count).agg(F.count(F.lit(1)).alias("_k"))
     larger = Window.partitionBy(group).orderBy(F.col(count).desc()).rowsBetween(Window.unboundedPreceding, -1)
     above = per_count.select(group, count, F.coalesce(F.sum("_k").over(larger), F.lit(0)).alias("_above"))
+    spark, folder = counts.sparkSession, new_folder(counts.sparkSession, "ranked-values")
     ranged = (counts.repartitionByRange(slices, F.col(group), F.col(count).desc(), F.col(value))
               .withColumn("_slice", F.spark_partition_id()))
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
     within = Window.partitionBy("_slice", group, count).orderBy(F.col(value).asc())
     local = ranged.withColumn("_local", F.row_number().over(within))
     sizes = local.groupBy("_slice", group, count).agg(F.max("_local").alias("_n"))
@@ -81,6 +87,17 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str] = C.MODEL_COLUMNS)
     return frequency_rank(counts).select("column_name", "value", "idx", "n_rows")
 
 
+def encode_by_rank(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], output_cols: Sequence[str]) -> DataFrame:
+    """Append the index of each column's value in ``vocabulary`` as a double, whatever the number of values.
+
+    Rows with a value that the vocabulary lacks are dropped.
+    """
+    for column, output in zip(columns, output_cols):
+        own = vocabulary.where(F.col("column_name") == column)
+        df = df.join(own.select(F.col("value").alias(column), F.col("idx").cast("double").alias(output)), column)
+    return df
+
+
 def feature_cardinality_check(df: DataFrame, columns: Sequence[str] = C.MODEL_COLUMNS,
                               limit: int = DEFAULT_CATEGORY_LIMIT) -> DataFrame:
     """Distinct values per model column among complete cases, flagged above ``limit``."""

@@ -1,9 +1,8 @@
 """Classing records by reference lists (weapon and aircraft glossaries).
 
 Records are first folded to one partial row per code with map-side partial
-aggregation; only those per-code rows meet the glossary.  The join therefore
-never moves records, and the glossary is broadcast only after its size is
-checked (see ``joins.join_reference``).
+aggregation; only those per-code rows meet the glossary, so the join never
+moves records.
 """
 
 from __future__ import annotations
@@ -15,14 +14,13 @@ from sortiekit import columns as C
 from sortiekit.functions.dates import mission_date
 from sortiekit.functions.numbers import decimal_number
 from sortiekit.functions.text import strip_white_space
-from sortiekit.operators.joins import join_reference
 from sortiekit.operators.summaries import cell_totals, top_target_cells_by_weight, weight_by
 
 
 def weight_by_weapon_class(records: DataFrame, weapons: DataFrame) -> DataFrame:
     """Rows and weight per glossary weapon class; unlisted or NULL codes get a NULL class."""
     per_code = weight_by(records, C.WEAPON_TYPE)
-    classed = join_reference(per_code, weapons.select(C.WEAPON_TYPE, "weapon_class"), on=C.WEAPON_TYPE)
+    classed = per_code.join(weapons.select(C.WEAPON_TYPE, "weapon_class"), C.WEAPON_TYPE, "left")
     return classed.groupBy("weapon_class").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_weighted").alias("n_weighted"),
         F.sum("total_weight").alias("total_weight"))
@@ -31,7 +29,7 @@ def weight_by_weapon_class(records: DataFrame, weapons: DataFrame) -> DataFrame:
 def aircraft_role_summary(records: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Rows, aircraft codes and weight per glossary aircraft role."""
     per_code = weight_by(records, C.AIRCRAFT)
-    classed = join_reference(per_code, aircraft.select(C.AIRCRAFT, "role"), on=C.AIRCRAFT)
+    classed = per_code.join(aircraft.select(C.AIRCRAFT, "role"), C.AIRCRAFT, "left")
     return classed.groupBy("role").agg(
         F.sum("n_rows").alias("n_rows"), F.count(C.AIRCRAFT).alias("n_aircraft"),
         F.sum("total_weight").alias("total_weight"))
@@ -51,11 +49,11 @@ def unknown_weapon_codes(records: DataFrame, weapons: DataFrame) -> DataFrame:
     per_code = (records.where(F.col(C.WEAPON_TYPE).isNotNull())
                 .groupBy(C.WEAPON_TYPE).agg(F.count(F.lit(1)).alias("n_rows")))
     listed = weapons.select(C.WEAPON_TYPE)
-    unknown = join_reference(per_code, listed, on=C.WEAPON_TYPE, how="left_anti")
+    unknown = per_code.join(listed, C.WEAPON_TYPE, "left_anti")
     candidates = (listed.groupBy(_normalised(F.col(C.WEAPON_TYPE)).alias("norm"))
                   .agg(F.count(F.lit(1)).alias("n_candidates"), F.min(C.WEAPON_TYPE).alias("candidate")))
     keyed = unknown.withColumn("norm", _normalised(F.col(C.WEAPON_TYPE)))
-    matched = join_reference(keyed, candidates, on="norm")
+    matched = keyed.join(candidates, "norm", "left")
     suggestion = F.when(F.col("n_candidates") == 1, F.col("candidate"))
     return matched.select(C.WEAPON_TYPE, "n_rows", suggestion.alias("suggested_code"))
 
@@ -71,7 +69,7 @@ def weapon_unit_weight_check(records: DataFrame, weapons: DataFrame) -> DataFram
              .select(C.WEAPON_TYPE, weight.alias("w")).where(F.col("w").isNotNull())
              .groupBy(C.WEAPON_TYPE, "w").agg(F.count(F.lit(1)).alias("n")))
     nominal = weapons.select(C.WEAPON_TYPE, F.col("nominal_unit_weight_lb").alias("nominal"))
-    pairs = join_reference(pairs, nominal, on=C.WEAPON_TYPE)
+    pairs = pairs.join(nominal, C.WEAPON_TYPE, "left")
     off = F.when(F.col("w") != F.col("nominal"), F.col("n")).otherwise(F.lit(0))
     return pairs.groupBy(C.WEAPON_TYPE).agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_values"),
@@ -88,7 +86,7 @@ def weapon_class_grid(records: DataFrame, weapons: DataFrame) -> DataFrame:
     """
     per_code = cell_totals(records, [C.WEAPON_TYPE], F.count(F.lit(1)).alias("n_points"),
                            F.sum("raw_weight").alias("total_weight"))
-    classed = join_reference(per_code, weapons.select(C.WEAPON_TYPE, "weapon_class"), on=C.WEAPON_TYPE)
+    classed = per_code.join(weapons.select(C.WEAPON_TYPE, "weapon_class"), C.WEAPON_TYPE, "left")
     return classed.groupBy("weapon_class", "cell_lat", "cell_lon").agg(
         F.sum("n_points").alias("n_points"), F.sum("total_weight").alias("total_weight"))
 
@@ -118,6 +116,6 @@ def country_weapon_class_by_year(records: DataFrame, weapons: DataFrame) -> Data
     year = F.when(mission_date(C.MISSION_DATE).isNotNull(),
                   F.substring(C.MISSION_DATE, 1, 4).cast("int")).alias("mission_year")
     per_code = weight_by(records, F.col(C.COUNTRY), F.col(C.WEAPON_TYPE), year)
-    classed = join_reference(per_code, weapons.select(C.WEAPON_TYPE, "weapon_class"), on=C.WEAPON_TYPE, how="left")
+    classed = per_code.join(weapons.select(C.WEAPON_TYPE, "weapon_class"), C.WEAPON_TYPE, "left")
     return classed.groupBy(C.COUNTRY, "weapon_class", "mission_year").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("total_weight").alias("total_weight"))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from sortiekit import columns as C
 from sortiekit.functions.dates import mission_date
 from sortiekit.functions.numbers import raw_weight
-from sortiekit.operators.joins import join_reference
 
 
 def late_arrival_report(records: DataFrame, lateness_days: int = 30, interval_seconds: int = 3600,
@@ -32,12 +31,13 @@ def late_arrival_report(records: DataFrame, lateness_days: int = 30, interval_se
         F.floor(F.unix_seconds(F.col(load_time)) / F.lit(interval_seconds)).alias("interval"),
         raw_weight(C.WEAPON_COUNT, C.WEAPON_UNIT_WEIGHT).alias("raw_weight"),
     ).where(F.col("day").isNotNull())
+    rows = rows.groupBy("day", "interval").agg(F.count(F.lit(1)).alias("n"), F.sum("raw_weight").alias("weight"))
     latest = rows.groupBy("interval").agg(F.max("day").alias("latest_day"))
     earlier = Window.orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
     marks = latest.select("interval", (F.max("latest_day").over(earlier) - F.lit(lateness_days)).alias("watermark"))
-    judged = join_reference(rows, marks, on="interval", how="inner")
+    judged = rows.join(marks, "interval", "inner")
     late = F.coalesce(F.col("day") + F.lit(1) <= F.col("watermark"), F.lit(False))
     out = judged.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(late, 1)).alias("n_late"),
-        F.sum(F.when(late, F.col("raw_weight"))).alias("late_weight"))
+        F.sum("n").alias("n_rows"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_late"),
+        F.sum(F.when(late, F.col("weight"))).alias("late_weight"))
     return out.select(F.date_from_unix_date("day").alias("mission_day"), "n_rows", "n_late", "late_weight")

@@ -8,6 +8,7 @@ shuffle, of (column, value) pairs that each task has already de-duplicated.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ DATE_CLASSES = ["null", "malformed", "invalid", "valid"]
 def stacked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One (column_name, value) row per input row and column, value as text.
 
-    Text keeps its exact form; numbers and timestamps are rendered as text,
-    which is one-to-one for them.
+    Text keeps its exact form; numbers and timestamps (as microseconds) are
+    rendered as text, which is one-to-one for them.
     """
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    value = lambda c: F.unix_micros(c) if isinstance(df.schema[c].dataType, TimestampType) else F.col(c)
+    pairs = [F.struct(F.lit(c).alias("column_name"), value(c).cast("string").alias("value")) for c in columns]
     return df.select(F.inline(F.array(*pairs)))
 
 
@@ -41,48 +43,45 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_null_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, empty strings, blank strings and distinct values.
 
-    One scan: every (column, value) pair is counted with map-side partial
-    aggregation - NULL counted as a value of its own - and the per-column
-    figures are then summed over the distinct values only, where the blank
-    test runs once per distinct value instead of once per row.
+    One plain aggregate counts rows, NULLs and blanks.  Distinct ids and times
+    are counted in their own types; only text columns are stacked, as (column,
+    value) pairs that each task has de-duplicated before the shuffle.
     """
     names = df.columns
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    counts = stacked_values(df, names).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    is_text = F.col("column_name").isin(text) if text else F.lit(False)
-    value = F.col("value")
-    per_column = counts.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(is_text & (value == F.lit("")), F.col("n")).otherwise(0)).alias("n_empty"),
-        F.sum(F.when(is_text & is_blank(value), F.col("n")).otherwise(0)).alias("n_blank"),
-        F.count(value).alias("n_distinct"))
-    every = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(names)], "column_name string, position int")
-    zero = F.lit(0).cast("bigint")
-    out = every.join(per_column, "column_name", "left").orderBy("position")
-    return out.select("column_name", *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)
-                                       for c in ("n_rows", "n_null", "n_empty", "n_blank", "n_distinct")])
+    count = lambda condition: F.count(F.when(condition, 1))
+    never = F.lit(0).cast("bigint")
+    counters = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.struct(
+        count(F.col(c).isNull()).alias("n_null"), (count(F.col(c) == "") if c in text else never).alias("n_empty"),
+        (count(is_blank(F.col(c))) if c in text else never).alias("n_blank")).alias(f"c{i}") for i, c in enumerate(names)])
+    per_column = counters.select("n_rows", F.inline(F.array(*[F.struct(
+        F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(f"c{i}").alias("n")) for i, c in enumerate(names)])))
+    distinct = [df.select(c).distinct().agg(F.lit(c).alias("column_name"), F.count(c).alias("n_distinct"))
+                for c in names if c not in text]
+    if text:
+        distinct.append(distinct_counts(df, text))
+    return (per_column.join(reduce(DataFrame.union, distinct), "column_name", "left").orderBy("position")
+            .select("column_name", "n_rows", "n.n_null", "n.n_empty", "n.n_blank", F.coalesce("n_distinct", never).alias("n_distinct")))
 
 
 def _sketch_input(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
-    if isinstance(dtype, (IntegerType, LongType, StringType, BinaryType)):
+    if isinstance(dtype, StringType):
+        return F.concat(F.lit("="), F.col(name))  # sketches leave out empty text
+    if isinstance(dtype, (IntegerType, LongType, BinaryType)):
         return F.col(name)
     if isinstance(dtype, TimestampType):
         return F.unix_micros(F.col(name))
     return F.col(name).cast("string")
 
 
-def approx_category_cardinality(df: DataFrame, lg_config_k: int = 14, merge_buckets: int = 64,
-                                exact_below: int = 1_000) -> DataFrame:
+def approx_category_cardinality(df: DataFrame, lg_config_k: int = 14, merge_buckets: int = 64) -> DataFrame:
     """Approximate distinct values of every column, cheap enough to run before indexing.
 
     Each task builds one HLL sketch per column (relative error about
     ``1.04 / sqrt(2**lg_config_k)``, 0.8% by default).  Sketches merge in two
     levels - first within ``merge_buckets`` groups, then once - so no single
-    task receives one sketch per input partition.  Columns estimated below
-    ``exact_below`` distinct values are then recounted exactly over a scan of
-    those columns only, so small categories are never off by one.
+    task receives one sketch per input partition.
     """
     names = df.columns
     bucket = F.pmod(F.spark_partition_id(), F.lit(merge_buckets)).alias("bucket")
@@ -91,16 +90,8 @@ def approx_category_cardinality(df: DataFrame, lg_config_k: int = 14, merge_buck
                .agg(*[F.hll_sketch_agg(f"c{i}", lg_config_k).alias(f"s{i}") for i in range(len(names))]))
     merged = partial.agg(*[F.hll_sketch_estimate(F.hll_union_agg(f"s{i}")).alias(f"e{i}")
                            for i in range(len(names))])
-    estimates = merged.first()
-    small = [c for i, c in enumerate(names) if estimates[f"e{i}"] < exact_below]
-    rows = [(c, int(estimates[f"e{i}"])) for i, c in enumerate(names)]
-    approx = df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
-    if not small:
-        return approx
-    exact = distinct_counts(df, small)
-    out = approx.join(F.broadcast(exact), "column_name", "left")
-    value = F.when(F.col("column_name").isin(small), F.coalesce("n_distinct", F.lit(0).cast("bigint")))
-    return out.select("column_name", F.coalesce(value, F.col("approx_distinct")).alias("approx_distinct"))
+    return merged.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"e{i}").alias("approx_distinct")) for i, c in enumerate(names)])))
 
 
 def coordinate_quality_report(df: DataFrame, lat: str = C.LATITUDE, lon: str = C.LONGITUDE) -> DataFrame:

@@ -9,7 +9,6 @@ scoring job would.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,9 +148,16 @@ FROM c LEFT JOIN s ON s.record_id = c.record_id AND s.loaded_at = c.loaded_at
 _saved: dict[tuple, tuple] = {}
 _lock = threading.Lock()
 
+# Stages of a pipeline that has no network: label indexer, feature indexer, assembler.
+FEATURE_STAGES = 3
+
 
 def _saved_key(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), spec)
+    """Names a model by session, records and settings; changed files of the records make it another one."""
+    files = read_table(spark, folder, "sorties").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return (spark.sparkContext.applicationId, folder, tuple(state), spec)
 
 
 def _fit_and_register(spark: SparkSession, folder: str, spec: ModelSpec):
@@ -193,9 +199,8 @@ def train_target_type_model(spark: SparkSession, folder: str) -> DataFrame:
 def _predict(spark: SparkSession, folder: str, spec: ModelSpec) -> DataFrame:
     model_path = saved_model_path(spark, folder, spec)
     requests = read_table(spark, folder, "scoring_requests")
-    models.predict_job(spark, requests, new_folder(spark, "predictions"), model_path, spec,
-                       quarantine_path=new_folder(spark, "quarantine"))
-    return models.predictions(models.load_model(model_path), spec, requests)
+    return models.predict_job(spark, requests, new_folder(spark, "predictions"), model_path, spec,
+                              quarantine_path=new_folder(spark, "quarantine"))
 
 
 def predict_aircraft(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,26 +254,23 @@ def aircraft_model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                  "n_scored bigint, n_different bigint, n_classes int")
 
 
-def _holdout(spark: SparkSession, folder: str, spec: ModelSpec) -> DataFrame:
-    """The test side of ``spec``'s split, one row per (record_id, loaded_at), scored."""
+def _holdout(spark: SparkSession, folder: str, spec: ModelSpec, once: bool = False) -> DataFrame:
+    """The test side of ``spec``'s split, scored; with ``once``, copies of a record are scored once."""
     model = models.load_model(saved_model_path(spark, folder, spec))
     complete = classify.complete_cases_for(read_table(spark, folder, "sorties"), spec)
+    complete = complete.distinct() if once else complete
     test = complete.where(features.holdout_side(spec.key, spec.split_seed, spec.train_percent) == "test")
     return model.transform(test)
 
 
 def aircraft_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out complete records with recorded and predicted aircraft."""
-    scored = _holdout(spark, folder, AIRCRAFT_MODEL)
-    return scored.select(C.RECORD_ID, C.LOADED_AT, C.AIRCRAFT, "PREDICTED_AIRCRAFT").dropDuplicates(
-        [C.RECORD_ID, C.LOADED_AT])
+    return _holdout(spark, folder, AIRCRAFT_MODEL, once=True).select(C.RECORD_ID, C.LOADED_AT, C.AIRCRAFT, "PREDICTED_AIRCRAFT")
 
 
 def target_type_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out complete records with recorded and predicted target type."""
-    scored = _holdout(spark, folder, TARGET_TYPE_MODEL)
-    return scored.select(C.RECORD_ID, C.LOADED_AT, C.TARGET_TYPE, "PREDICTED_TARGET").dropDuplicates(
-        [C.RECORD_ID, C.LOADED_AT])
+    return _holdout(spark, folder, TARGET_TYPE_MODEL, once=True).select(C.RECORD_ID, C.LOADED_AT, C.TARGET_TYPE, "PREDICTED_TARGET")
 
 
 def aircraft_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,28 +359,22 @@ def unseen_scoring_values(spark: SparkSession, folder: str) -> DataFrame:
 def score_fixed_network(spark: SparkSession, folder: str) -> DataFrame:
     """Complete records scored by a perceptron with formula weights."""
     fixed = classify.fixed_network(read_table(spark, folder, "sorties"), AIRCRAFT_MODEL)
-    try:
-        scored = classify.network_stages(fixed.model).transform(fixed.complete).select(
-            C.RECORD_ID, C.LOADED_AT, "prediction", "PREDICTED_AIRCRAFT")
-        path = new_folder(spark, "fixed-network-scores")
-        scored.dropDuplicates([C.RECORD_ID, C.LOADED_AT]).write.parquet(path)
-    finally:
-        fixed.release()
-    return spark.read.parquet(path)
+    cases = fixed.complete.select(C.RECORD_ID, C.LOADED_AT, classify.FEATURES)
+    if len(fixed.model.stages) == FEATURE_STAGES:  # no complete case, so nothing to predict
+        return cases.select(C.RECORD_ID, C.LOADED_AT, F.lit(0.0).alias("prediction"), F.lit("").alias("PREDICTED_AIRCRAFT"))
+    return classify.network_stages(fixed.model).transform(cases).select(
+        C.RECORD_ID, C.LOADED_AT, "prediction", "PREDICTED_AIRCRAFT").distinct()
 
 
 def fixed_network_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Share of complete rows whose fixed-network prediction is their aircraft."""
     fixed = classify.fixed_network(read_table(spark, folder, "sorties"), AIRCRAFT_MODEL)
-    try:
+    scored = fixed.complete.withColumn("prediction", F.lit(None).cast("double"))
+    if len(fixed.model.stages) > FEATURE_STAGES:
         scored = classify.network_stages(fixed.model).transform(fixed.complete)
-        right = F.col(classify.LABEL_INDEX) == F.col("prediction")
-        row = scored.agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(right, 1)).alias("n_correct")).first()
-    finally:
-        fixed.release()
-    acc = row["n_correct"] / row["n_rows"] if row["n_rows"] else None
-    return spark.createDataFrame([(row["n_rows"], row["n_correct"], acc)],
-                                 "n_rows bigint, n_correct bigint, accuracy double")
+    right = F.count(F.when(F.col(classify.LABEL_INDEX) == F.col("prediction"), 1))
+    counted = scored.agg(F.count(F.lit(1)).alias("n_rows"), right.alias("n_correct"))
+    return counted.withColumn("accuracy", F.when(F.col("n_rows") > 0, F.col("n_correct") / F.col("n_rows")))
 
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,33 +387,27 @@ def feature_cardinality_check(spark: SparkSession, folder: str, limit: int = fea
     return features.feature_cardinality_check(read_table(spark, folder, "sorties"), C.MODEL_COLUMNS, limit)
 
 
-def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each complete record's six aircraft-model features as vocabulary indices."""
-    spec = AIRCRAFT_MODEL
+def _encoded(spark: SparkSession, folder: str, columns: list[str], outputs: list[str]) -> DataFrame:
+    """Complete records once each, with the given columns' vocabulary indices."""
     records = read_table(spark, folder, "sorties")
-    complete = classify.complete_cases_for(records, spec).dropDuplicates([C.RECORD_ID, C.LOADED_AT])
-    vocab = fit_model_vocabularies(records, spec)
-    indexed = features.indexer(vocab, spec.features, spec.index_cols, handle_invalid="error").transform(complete)
-    return indexed.select(C.RECORD_ID, C.LOADED_AT, *classify.plain_indices(spec),
-                          F.array(*[F.col(c) for c in spec.index_cols]).alias("features"))
+    complete = classify.complete_cases_for(records, AIRCRAFT_MODEL)
+    path = new_folder(spark, "vocabulary")
+    features.category_vocabulary(records, AIRCRAFT_MODEL.model_columns).write.parquet(path)
+    encoded = features.encode_by_rank(complete, spark.read.parquet(path), columns, outputs)
+    return encoded.select(C.RECORD_ID, C.LOADED_AT, C.AIRCRAFT, *outputs)
 
 
-def fit_model_vocabularies(records: DataFrame, spec: ModelSpec) -> dict[str, list[str]]:
-    complete = classify.complete_cases_for(records, spec)
-    return features.fit_vocabularies(complete, spec.model_columns, spec.max_categories)
+def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each complete record's six aircraft-model features as vocabulary indices."""
+    spec = AIRCRAFT_MODEL
+    encoded = _encoded(spark, folder, list(spec.features), list(spec.index_cols)).drop(C.AIRCRAFT).distinct()
+    return encoded.withColumn("features", F.array(*spec.index_cols))
 
 
 def encoded_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each complete record's aircraft class index and its decoding."""
-    spec = AIRCRAFT_MODEL
-    records = read_table(spark, folder, "sorties")
-    complete = classify.complete_cases_for(records, spec).dropDuplicates([C.RECORD_ID, C.LOADED_AT])
-    vocab = fit_model_vocabularies(records, spec)
-    labels = vocab[spec.label]
-    indexed = features.indexer(vocab, [spec.label], ["label"], handle_invalid="error").transform(complete)
-    decoded = F.element_at(F.array(*[F.lit(v) for v in labels]), (F.col("label") + 1).cast("int"))
-    return indexed.select(C.RECORD_ID, C.LOADED_AT, C.AIRCRAFT, F.col("label").alias("label", metadata={}),
-                          decoded.alias("decoded"))
+    encoded = _encoded(spark, folder, [C.AIRCRAFT], ["label"]).distinct()
+    return encoded.withColumn("decoded", F.col(C.AIRCRAFT))
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:

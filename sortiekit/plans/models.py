@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sortiekit.operators import classify
 from sortiekit.operators.classify import ModelSpec
+from sortiekit.runtime import new_folder
 from sortiekit.sources.csv import write_prediction_text
 
 METRICS_SCHEMA = "n_complete bigint, n_train bigint, n_test bigint, n_classes int, accuracy double"
@@ -48,23 +49,27 @@ def load_model(model_path: str) -> PipelineModel:
 
 def predictions(model: PipelineModel, spec: ModelSpec, requests: DataFrame, key: str = "request_id",
                 keep_unseen: bool = False) -> DataFrame:
-    """(key, f0..f5, predicted label) for every scorable request."""
+    """(key, f0..f5, predicted label) for every scorable request; no key where the requests have none."""
     scored = classify.score(model, spec, requests, keep_unseen=keep_unseen)
-    return scored.select(key, *classify.plain_indices(spec), spec.prediction)
+    return scored.select(*[c for c in [key] if c in requests.columns], *classify.plain_indices(spec), spec.prediction)
 
 
 def predict_job(spark: SparkSession, requests: DataFrame, output_path: str, model_path: str,
                 spec: ModelSpec = classify.AIRCRAFT_MODEL, quarantine_path: str | None = None,
-                key: str = "request_id") -> DataFrame:
+                key: str = "request_id", single_file: bool = False) -> DataFrame:
     """Score ``requests`` with the model saved at ``model_path``.
 
     Writes ``label<TAB>[f0,...,f5]`` lines to ``output_path`` and, when
     ``quarantine_path`` is given, the unscorable requests with their faulty
-    column as Parquet.  Returns the predictions.
+    column as Parquet.  ``single_file`` gathers the lines in one file.  The
+    requests are scored once, into the shared folder; returns these predictions.
     """
     model = load_model(model_path)
     scored = predictions(model, spec, requests, key)
-    write_prediction_text(scored, output_path, spec.prediction, list(spec.index_cols))
+    folder = new_folder(spark, "scored")
+    scored.write.parquet(folder)
+    scored = spark.read.schema(scored.schema).parquet(folder)
+    write_prediction_text(scored, output_path, spec.prediction, list(spec.index_cols), single_file=single_file)
     if quarantine_path is not None:
         classify.quarantine(model, spec, requests, key).write.mode("errorifexists").parquet(quarantine_path)
     return scored

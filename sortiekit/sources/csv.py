@@ -29,6 +29,9 @@ _TEXT_OPTIONS = {
 }
 
 
+# Values may hold line breaks, so a file is read back by one task: files stay moderate.
+MAX_RECORDS_PER_FILE = 1_000_000
+
 # Marks an unquoted empty field when reading back our own output, so that
 # a quoted empty field ("") stays the empty string instead of becoming NULL.
 _UNQUOTED_EMPTY = "\u0000"
@@ -40,11 +43,12 @@ def read_csv_text(spark: SparkSession, path: str, header: bool = True, schema: S
 
     By default empty and quoted empty fields both read as NULL, as in record
     deliveries.  ``keep_empty`` reads a quoted empty field as the empty
-    string, which makes reading back files written by ``write_csv`` exact.
+    string and line breaks inside quotes as text, which makes reading back files
+    written by ``write_csv`` exact.
     """
     reader = spark.read.options(**_TEXT_OPTIONS).option("header", str(header).lower())
     if keep_empty:
-        reader = reader.option("nullValue", _UNQUOTED_EMPTY)
+        reader = reader.option("nullValue", _UNQUOTED_EMPTY).option("multiLine", "true")
     reader = reader.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
@@ -62,6 +66,8 @@ def write_csv(df: DataFrame, path: str, header: bool = False, single_file: bool
     the folder exists.
     """
     out = df.repartition(1) if single_file else df
+    if not single_file:
+        options = {"maxRecordsPerFile": MAX_RECORDS_PER_FILE, **options}
     (out.write.mode(mode).options(**_TEXT_OPTIONS).option("header", str(header).lower())
         .options(**options).csv(path))
 
@@ -85,14 +91,14 @@ def layer_key_of(value: str) -> str:
 
 
 def write_csv_layers(df: DataFrame, value_col: str, path: str, mode: str = "errorifexists",
-                     max_records_per_file: int = 5_000_000) -> None:
+                     max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write one folder ``layer=<key>`` per distinct value of ``value_col``.
 
-    No shuffle: each task writes its rows of each value it holds, so a value
-    holding a third of all rows is still written by every task in parallel.
-    Files are capped at ``max_records_per_file`` rows.
+    Rows are first gathered by layer, so the number of files follows the data and
+    not tasks times values; Spark splits a layer with very many rows over several
+    tasks.  Files are capped at ``max_records_per_file`` rows.
     """
-    keyed = df.withColumn("layer", layer_key(F.col(value_col)))
+    keyed = df.withColumn("layer", layer_key(F.col(value_col))).hint("rebalance", "layer")
     (keyed.write.mode(mode).options(**_TEXT_OPTIONS).option("header", "false")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("layer").csv(path))
@@ -100,7 +106,7 @@ def write_csv_layers(df: DataFrame, value_col: str, path: str, mode: str = "erro
 
 def read_csv_layers(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a layered CSV output with the given schema of its data columns."""
-    return (spark.read.options(**_TEXT_OPTIONS).option("header", "false").option("nullValue", _UNQUOTED_EMPTY)
+    return (spark.read.options(**_TEXT_OPTIONS).option("header", "false").option("nullValue", _UNQUOTED_EMPTY).option("multiLine", "true")
             .schema(schema).option("basePath", path).csv(path))
 
 

@@ -14,7 +14,7 @@ every file is mapped by its own header:
 * all other text is kept exactly - no trimming, case change or typing.
 
 Parsing is a join of each line with its file's header positions (one small
-row per file, broadcast only after its size is checked) and a projection of
+row per file) and a projection of
 JVM string functions; no Python runs per line.
 """
 
@@ -26,12 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortiekit import columns as C
-from sortiekit.operators.joins import join_reference
 
-# A field is a double-quoted run or a run without commas and quotes; with a
-# comma appended to the line, every field is followed by one, so one left-to-
-# right scan finds them all (empty fields included).
-FIELD_PATTERN = r'("[^"]*"|[^,"]*),'
+# A field is a double-quoted run that ends before a comma, or a run without
+# commas, which may hold quotes; with a comma appended to the line, every field
+# is followed by one, so one left-to-right scan finds them all (empty fields
+# included).
+FIELD_PATTERN = r'("(?:[^"]++|"")*+"(?=,)|[^,]*),'
+QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"\z'
 
 
 def split_fields(line: Column) -> Column:
@@ -40,8 +41,9 @@ def split_fields(line: Column) -> Column:
 
 
 def unwrap(field: Column) -> Column:
-    """Remove the double quotes wrapping a field, if any."""
-    return F.regexp_replace(field, r'(?s)^"(.*)"$', "$1")
+    """The text of a field: without wrapping double quotes, doubled quotes inside them read as one."""
+    inside = F.regexp_replace(F.regexp_extract(field, QUOTED_FIELD, 1), '""', '"')
+    return F.when(field.rlike(QUOTED_FIELD), inside).otherwise(field)
 
 
 def field_value(field: Column) -> Column:
@@ -69,7 +71,7 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str] = C.CSV_RECORD_COLU
     positions = header_positions(lines, columns, file_col, line_no_col, line_col)
     body = lines.where((F.col(line_no_col) > 1) & (F.col(line_col) != F.lit(""))).select(
         file_col, line_no_col, split_fields(F.col(line_col)).alias("fields"))
-    joined = join_reference(body, positions, on=file_col, how="inner")
+    joined = body.join(positions, file_col, "inner")
     values = []
     for i, c in enumerate(columns):
         pos = F.col(f"pos_{i}")
@@ -86,7 +88,7 @@ def malformed_line_report(lines: DataFrame, file_col: str = "file_name", line_no
     """
     positions = header_positions(lines, [], file_col, line_no_col, line_col)
     counted = lines.select(file_col, line_no_col, line_col, F.size(split_fields(F.col(line_col))).alias("n_fields"))
-    joined = join_reference(counted, positions, on=file_col, how="inner")
+    joined = counted.join(positions, file_col, "inner")
     after_header = F.col(line_no_col) > 1
     blank = after_header & (F.col(line_col) == F.lit(""))
     record = after_header & (F.col(line_col) != F.lit(""))
