@@ -203,8 +203,7 @@ class InvertedLists:
     def search(self, query: np.ndarray, percent: int, open_members: np.ndarray) -> np.ndarray:
         """Positions of ``open_members`` with a Jaccard similarity of ``percent`` / 100 or more to the query."""
         at = np.searchsorted(self._codes, query)
-        at = at[at < len(self._codes)]
-        at = at[np.isin(self._codes[at], query, assume_unique=True)]
+        at = at[self._codes[np.minimum(at, len(self._codes) - 1)] == query] if len(self._codes) else at[:0]
         needed = _required(len(query), percent)
         if len(at) < needed:
             return np.empty(0, np.int64)

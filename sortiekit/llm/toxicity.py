@@ -24,7 +24,7 @@ TRAINING_DOCUMENTS = 3_000
 """Labelled documents that a field is fitted on, at most; taken in the order of a hash."""
 
 FEATURES = 1 << 18
-STEPS = 50
+STEPS = 80
 NEGLIGIBLE = 0.01
 """A smaller marginal counts as none, so that length alone never makes a text toxic."""
 
@@ -41,7 +41,7 @@ def _terms(word: str) -> tuple[str, ...]:
 
 
 def _features(word: str) -> list[int]:
-    return [zlib.crc32(term.encode("utf-8", "surrogatepass")) % FEATURES for term in (*_terms(word), f"${word[-3:]}")]
+    return [zlib.crc32(term.encode("utf-8", "surrogatepass")) % FEATURES for term in _terms(word)]
 
 
 def toxic_terms(words: list[set[str]], toxic: np.ndarray) -> set[str]:
@@ -151,9 +151,9 @@ def fit(texts: list[str], toxic: list[bool]) -> ToxicityModel:
         gradient = np.concatenate([np.bincount(feature, missed[owner], len(used)), [missed.sum()],
                                    pairs(label[rest - 1], label[rest]) - joint[1:]])
         gradient[-3] += (label - expected)[first].sum()
-        gradient -= 0.05 * values
+        gradient -= 0.01 * values
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
-        values = values + 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+        values = values + 0.4 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     weights = {int(f): float(v) for f, v in zip(used, values) if abs(v) > 1e-3}
     return ToxicityModel(weights, float(values[-4]), tuple(values[-3:].tolist()))
 
