@@ -48,7 +48,7 @@ def read_csv_text(spark: SparkSession, path: str, header: bool = True, schema: S
     """
     reader = spark.read.options(**_TEXT_OPTIONS).option("header", str(header).lower())
     if keep_empty:
-        reader = reader.option("nullValue", _UNQUOTED_EMPTY).option("multiLine", "true")
+        reader = reader.option("nullValue", _UNQUOTED_EMPTY).options(multiLine="true", lineSep="\n")
     reader = reader.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
@@ -106,7 +106,7 @@ def write_csv_layers(df: DataFrame, value_col: str, path: str, mode: str = "erro
 
 def read_csv_layers(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a layered CSV output with the given schema of its data columns."""
-    return (spark.read.options(**_TEXT_OPTIONS).option("header", "false").option("nullValue", _UNQUOTED_EMPTY).option("multiLine", "true")
+    return (spark.read.options(**_TEXT_OPTIONS).option("header", "false").option("nullValue", _UNQUOTED_EMPTY).options(multiLine="true", lineSep="\n")
             .schema(schema).option("basePath", path).csv(path))
 
 
