@@ -106,6 +106,18 @@ def target_cell_weapon_mix(records: DataFrame, weapons: DataFrame, k: int = 20)
                         share.alias("share"))
 
 
+def aircraft_role_by_year(records: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Rows and delivered weight per glossary aircraft role and mission year.
+
+    Unlisted or NULL aircraft get a NULL role, invalid dates a NULL year.
+    """
+    year = F.when(mission_date(C.MISSION_DATE).isNotNull(),
+                  F.substring(C.MISSION_DATE, 1, 4).cast("int")).alias("mission_year")
+    per_code = weight_by(records, F.col(C.AIRCRAFT), year)
+    return per_code.join(aircraft.select(C.AIRCRAFT, "role"), C.AIRCRAFT, "left").groupBy("role", "mission_year").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total_weight").alias("total_weight"))
+
+
 def country_weapon_class_by_year(records: DataFrame, weapons: DataFrame) -> DataFrame:
     """Rows and delivered weight per flying country, glossary weapon class and mission year.
 

@@ -13,7 +13,7 @@ stay repeated; nothing is summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortiekit import columns as C
@@ -36,6 +36,13 @@ def attribute_points(df: DataFrame, column: str, value: str, lat: str = C.LATITU
                           [F.col(column)], lat, lon)
 
 
+def attribute_points_by(df: DataFrame, attribute: Column, value: str, lat: str = C.LATITUDE,
+                        lon: str = C.LONGITUDE) -> DataFrame:
+    """(lat, lon, attribute) of located rows for which a computed value equals ``value``."""
+    rows = df.where((attribute.cast("string") == F.lit(value)) & has_coordinates(lat, lon))
+    return project_points(rows, [attribute.cast("string").alias("attribute")], lat, lon)
+
+
 def weighted_points(df: DataFrame, weapon_type: str, lat: str = C.LATITUDE, lon: str = C.LONGITUDE,
                     weapon_col: str = C.WEAPON_TYPE, count: str = C.WEAPON_COUNT,
                     unit_weight: str = C.WEAPON_UNIT_WEIGHT) -> DataFrame:

@@ -8,6 +8,7 @@ session's shared working folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sortiekit import columns as C
 from sortiekit.operators import points
@@ -79,6 +80,19 @@ def attribute_points(spark: SparkSession, folder: str, column: str = C.PERIOD_OF
                                          new_folder(spark, "attribute-points"))
 
 
+ATTRIBUTE_POINTS_BY_EXPRESSION_SQL = f"""
+SELECT TGTLATDD_DDD_WGS84, TGTLONDDD_DDD_WGS84, substr(MSNDATE, 1, 4) AS attribute
+FROM sorties WHERE substr(MSNDATE, 1, 4) = '1968' AND {HAS_COORDINATES}
+"""
+
+
+def attribute_points_by_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of located records of one mission year, written as CSV."""
+    year = F.substring(C.MISSION_DATE, 1, 4)
+    return extracts.attribute_points_by_job(read_table(spark, folder, "sorties"), year, "1968",
+                                            new_folder(spark, "attribute-points"))
+
+
 def weighted_points_csv_export(spark: SparkSession, folder: str,
                                weapon_type: str = "RKT LCHR, 19 TUBE (Q7)") -> DataFrame:
     """Round trip of one weapon type's weighted points through headerless CSV."""

@@ -6,13 +6,14 @@ and write into a caller-given folder that must not exist yet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortiekit import columns as C
 from sortiekit.operators.points import (
     attribute_points,
     attribute_points_all_values,
+    attribute_points_by,
     weighted_points,
     weighted_points_all_weapons,
 )
@@ -28,6 +29,14 @@ def attribute_points_job(records: DataFrame, column: str, value: str, out_path:
     return read_csv_text(records.sparkSession, out_path, header=False, schema=schema, keep_empty=True)
 
 
+def attribute_points_by_job(records: DataFrame, attribute: Column, value: str, out_path: str,
+                            single_file: bool = False) -> DataFrame:
+    """Write the points of records whose computed ``attribute`` is ``value`` and return what was written."""
+    write_csv(attribute_points_by(records, attribute, value), out_path, single_file=single_file)
+    schema = f"`{C.LATITUDE}` string, `{C.LONGITUDE}` string, attribute string"
+    return read_csv_text(records.sparkSession, out_path, header=False, schema=schema, keep_empty=True)
+
+
 def weighted_points_job(records: DataFrame, weapon_type: str, out_path: str,
                         single_file: bool = False) -> DataFrame:
     """Write the weighted points of one weapon type and return what was written."""

@@ -22,6 +22,7 @@ from sortiekit.operators.profiling import stacked_values
 from sortiekit.plans import models
 from sortiekit.plans.sql_text import AIRCRAFT_FEATURES, COMPLETE, MODEL_COLUMNS
 from sortiekit.runtime import new_folder
+from sortiekit.sources.csv_lines import parse_csv_lines
 from sortiekit.sources.tables import read_table
 
 # Reference SQL.  Complete cases and the vocabulary of the seven model
@@ -208,6 +209,20 @@ def predict_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     return _predict(spark, folder, AIRCRAFT_MODEL)
 
 
+def csv_train_aircraft_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, save and measure the aircraft model on delivered CSV files, from its seven columns alone."""
+    records = parse_csv_lines(read_table(spark, folder, "sortie_csv_lines"), AIRCRAFT_MODEL.model_columns)
+    return models.train_job(records.select(*AIRCRAFT_MODEL.model_columns), new_folder(spark, "model-from-csv"))
+
+
+def csv_predict_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted aircraft of every scorable record of delivered CSV files, also written as one text file."""
+    records = parse_csv_lines(read_table(spark, folder, "sortie_csv_lines"), AIRCRAFT_MODEL.features)
+    return models.predict_job(spark, records.select(*AIRCRAFT_MODEL.features), new_folder(spark, "predictions"),
+                              saved_model_path(spark, folder, AIRCRAFT_MODEL),
+                              quarantine_path=new_folder(spark, "quarantine"), single_file=True)
+
+
 def predict_target_type(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted target type of every scorable scoring request."""
     return _predict(spark, folder, TARGET_TYPE_MODEL)

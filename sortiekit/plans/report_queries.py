@@ -405,6 +405,20 @@ def mission_function_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.mission_function_by_year(_sorties(spark, folder))
 
 
+AIRCRAFT_ROLE_BY_YEAR_SQL = f"""
+SELECT g.role, mission_year, count(*) AS n_rows, sum(w) AS total_weight
+FROM (SELECT VALID_AIRCRAFT_ROOT, CASE WHEN {MISSION_DATE} IS NOT NULL THEN CAST(substr(MSNDATE, 1, 4) AS INT) END AS mission_year,
+             {RAW_WEIGHT} AS w FROM sorties) s
+LEFT JOIN aircraft_glossary g ON s.VALID_AIRCRAFT_ROOT = g.VALID_AIRCRAFT_ROOT
+GROUP BY g.role, mission_year
+"""
+
+
+def aircraft_role_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and delivered weight per aircraft role and mission year."""
+    return glossary.aircraft_role_by_year(_sorties(spark, folder), read_table(spark, folder, "aircraft_glossary"))
+
+
 def country_weapon_class_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Records and delivered weight per flying country, weapon class and mission year."""
     return glossary.country_weapon_class_by_year(_sorties(spark, folder), read_table(spark, folder, "weapon_glossary"))
