@@ -38,16 +38,16 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: five-word shingles, similarity 0.8 or more.
 
-    The one with the smallest id stays, and one row if rows are repeated.  Texts
-    without words are near duplicates of nothing and stay.
+    The one with the smallest id stays, and one row if id and text are repeated.
+    Texts without words are near duplicates of nothing and stay.
     """
-    rows = Workspace(spark, "near-duplicates").save(
-        docs.select(F.struct("*").alias("row"), "text").withColumn("row_id", F.monotonically_increasing_id()))
-    groups = linked_documents(rows, size=5, percent=80, id_column="row_id")
-    group = groups.select(F.col("doc_id").alias("row_id"), "component_id")
-    smallest = (rows.select("row_id", F.col("row.doc_id").alias("doc_id")).join(group, "row_id").groupBy("component_id")
-                .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")))
-    return rows.join(smallest.select(F.col("first.row_id").alias("row_id")), "row_id", "left_semi").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("row_code"))
+    groups = linked_documents(rows, size=5, percent=80, id_column="row_code")
+    group = groups.groupBy(F.col("doc_id").alias("row_code")).agg(F.first("component_id").alias("component_id"))
+    smallest = (rows.select("row_code", "row.doc_id").distinct().join(group, "row_code").groupBy("component_id")
+                .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_code")).alias("first")))
+    once = rows.select("row", "row_code").dropDuplicates(["row_code"])
+    return once.join(smallest.select(F.col("first.row_code").alias("row_code")), "row_code", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

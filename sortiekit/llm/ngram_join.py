@@ -103,14 +103,18 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     texts = texts.withColumn("source", F.struct("doc_id", F.xxhash64("text").alias("text_code")))
     documents = work.save(texts.select("doc_id", "source", _sketches(size, percent)("text").alias("s")).select("doc_id", "source", "s.*"))
-    distinct = (documents.where("n_shingles > 0").groupBy("node", "n_shingles", "overlap")
-                .agg(F.min("source").alias("source"), F.first("sketch").alias("sketch")))
+    distinct = work.save(documents.where("n_shingles > 0").groupBy("node", "n_shingles", "overlap")
+                         .agg(F.min("source").alias("source"), F.first("sketch").alias("sketch")))
+    members = work.save(documents.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("text_set")))
+    work.drop(documents)
+    work.free_shuffles()
 
     families = _families(distinct, percent, work)
+    work.drop(distinct)
+    work.free_shuffles()
     links = _links(texts, families, size, percent, work)
     groups = connected_components(links, work)
 
-    members = documents.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("text_set"))
     labelled = members.join(groups.withColumnRenamed("node", "text_set"), "text_set", "left").withColumn(
         "component", F.coalesce("component", "text_set"))
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))

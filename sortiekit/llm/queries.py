@@ -16,7 +16,7 @@ from sortiekit.llm.personal_data import KINDS, personal_data
 from sortiekit.llm.personal_data import fit_on as fit_spans
 from sortiekit.llm.quality_rules import passes, rule_ledger
 from sortiekit.llm.shards import assign_shards, even_tree, with_new_shard
-from sortiekit.llm.toxicity import ToxicityModel, fit_on, toxicity
+from sortiekit.llm.toxicity import TRAINING_DOCUMENTS, ToxicityModel, fit_on, toxicity
 from sortiekit.sources.tables import read_table
 
 TOXIC = 0.3
@@ -60,8 +60,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model fitted on labelled documents outside the held-out fold."""
-    labels = labels.where(~_held_out()).select("doc_id", "toxic")
-    return fit_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = labels.where(~_held_out()).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS)
+    return fit_on(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 
 def _held_out() -> Column:

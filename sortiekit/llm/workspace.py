@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from sortiekit.runtime import new_folder
@@ -23,6 +25,15 @@ class Workspace:
         self._folders[id(saved)] = (saved, folder)
         return saved
 
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of frames that nobody holds any more.
+
+        It does so when the driver's JVM collects garbage, which may be long after
+        the executors' disks are full.
+        """
+        gc.collect()
+        self._spark._jvm.System.gc()
+
     def drop(self, *frames: DataFrame) -> None:
         for frame in frames:
             _, folder = self._folders.pop(id(frame))
