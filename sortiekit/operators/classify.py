@@ -250,6 +250,23 @@ def score(model: PipelineModel, spec: ModelSpec, requests: DataFrame, keep_unsee
     return scoring_stages(model, spec).transform(indexed)
 
 
+def fill_missing_labels(model: PipelineModel, spec: ModelSpec, records: DataFrame, output: str) -> DataFrame:
+    """Records with ``output``: their recorded label or, where that is NULL, the predicted one.
+
+    ``source`` says which it is: 'recorded', 'predicted', or 'missing' where the
+    record has no label and can't be scored either.  The prediction stands
+    beside it for every scorable record.  Copies of a record are returned once.
+    """
+    kept = carried(records, spec)
+    encoded = index_features(model, spec, records).select(*kept, spec.label, *plain_indices(spec)).distinct()
+    scored = scoring_stages(model, spec).transform(encoded)
+    predicted = F.when(scorable_condition(model, spec), F.col(spec.prediction))
+    source = (F.when(F.col(spec.label).isNotNull(), "recorded").when(predicted.isNotNull(), "predicted")
+              .otherwise("missing"))
+    return scored.select(*kept, F.coalesce(F.col(spec.label), predicted).alias(output), source.alias("source"),
+                         predicted.alias(spec.prediction))
+
+
 def quarantine(model: PipelineModel, spec: ModelSpec, requests: DataFrame, key: str) -> DataFrame:
     """Requests that cannot be scored: (key, first faulty feature column, 'null' or 'unseen').
 

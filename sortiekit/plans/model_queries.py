@@ -18,6 +18,7 @@ from sortiekit import columns as C
 from sortiekit.operators import classify, features
 from sortiekit.operators.classify import AIRCRAFT_MODEL, TARGET_TYPE_MODEL, ModelSpec
 from sortiekit.operators.filters import filter_complete_cases
+from sortiekit.operators.importance import feature_importance
 from sortiekit.operators.profiling import stacked_values
 from sortiekit.plans import models
 from sortiekit.plans.sql_text import AIRCRAFT_FEATURES, COMPLETE, MODEL_COLUMNS
@@ -235,6 +236,12 @@ def predict_aircraft_keep_unseen(spark: SparkSession, folder: str) -> DataFrame:
                               keep_unseen=True)
 
 
+def fill_missing_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    """Mission records with their aircraft: the recorded one or, where there is none, the predicted one."""
+    model = models.load_model(saved_model_path(spark, folder, AIRCRAFT_MODEL))
+    return classify.fill_missing_labels(model, AIRCRAFT_MODEL, read_table(spark, folder, "sorties"), "aircraft")
+
+
 def scoring_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring requests the aircraft model cannot score, with the faulty column."""
     model = models.load_model(saved_model_path(spark, folder, AIRCRAFT_MODEL))
@@ -269,13 +276,22 @@ def aircraft_model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                  "n_scored bigint, n_different bigint, n_classes int")
 
 
-def _holdout(spark: SparkSession, folder: str, spec: ModelSpec, once: bool = False) -> DataFrame:
-    """The test side of ``spec``'s split, scored; with ``once``, copies of a record are scored once."""
-    model = models.load_model(saved_model_path(spark, folder, spec))
+def _test_side(spark: SparkSession, folder: str, spec: ModelSpec, once: bool = False) -> DataFrame:
+    """The test side of ``spec``'s split; with ``once``, copies of a record come once."""
     complete = classify.complete_cases_for(read_table(spark, folder, "sorties"), spec)
     complete = complete.distinct() if once else complete
-    test = complete.where(features.holdout_side(spec.key, spec.split_seed, spec.train_percent) == "test")
-    return model.transform(test)
+    return complete.where(features.holdout_side(spec.key, spec.split_seed, spec.train_percent) == "test")
+
+
+def _holdout(spark: SparkSession, folder: str, spec: ModelSpec, once: bool = False) -> DataFrame:
+    """The test side, scored."""
+    return models.load_model(saved_model_path(spark, folder, spec)).transform(_test_side(spark, folder, spec, once))
+
+
+def aircraft_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout accuracy that the aircraft model loses when one feature's values are shuffled."""
+    model = models.load_model(saved_model_path(spark, folder, AIRCRAFT_MODEL))
+    return feature_importance(model, AIRCRAFT_MODEL, _test_side(spark, folder, AIRCRAFT_MODEL))
 
 
 def aircraft_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,16 @@ glossary checks and repeated deliveries."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sortiekit import columns as C
-from sortiekit.operators import duplicates, glossary, lateness, profiling, summaries
-from sortiekit.plans.sql_text import CELL_LAT, CELL_LON, HAS_COORDINATES, MISSION_DATE, RAW_WEIGHT, quote
+from sortiekit.operators import duplicates, glossary, lateness, places, profiling, summaries
+from sortiekit.plans.missions import missions_job
+from sortiekit.plans.sql_text import (
+    CELL_LAT, CELL_LON, HAS_COORDINATES, LATITUDE, LONGITUDE, MISSION_DATE, RAW_WEIGHT, number, quote,
+)
+from sortiekit.runtime import new_folder
 from sortiekit.sources.tables import read_table
 
 HOT_WEAPON = "GP BOMB 500 LB (M1)"
@@ -422,3 +427,40 @@ def aircraft_role_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def country_weapon_class_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Records and delivered weight per flying country, weapon class and mission year."""
     return glossary.country_weapon_class_by_year(_sorties(spark, folder), read_table(spark, folder, "weapon_glossary"))
+
+
+CURRENT_MISSIONS_SQL = f"""
+SELECT record_id, loaded_at, {MISSION_DATE} AS mission_date, COUNTRYFLYINGMISSION, TAKEOFFLOCATION, VALID_AIRCRAFT_ROOT,
+       MFUNC_DESC, WEAPONTYPE, {number("NUMWEAPONSDELIVERED")} AS weapons_delivered,
+       {number("WEAPONTYPEWEIGHT")} AS unit_weight, {RAW_WEIGHT} AS raw_weight, WEAPONSLOADEDWEIGHT,
+       {LATITUDE} AS latitude, {LONGITUDE} AS longitude, TGTTYPE, FLTHOURS, PERIODOFDAY
+FROM sorties
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC,
+                           {", ".join(f"{c} DESC NULLS LAST" for c in _TEXT_COLUMNS)}) = 1
+"""
+
+
+def current_missions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mission record once, as last delivered, with typed dates, numbers and coordinates."""
+    return missions_job(_sorties(spark, folder), new_folder(spark, "missions"), new_folder(spark, "unreadable"))
+
+
+PLACES = [("A", 13.12345, 103.81235), ("B", 17.92345, 106.51235), ("C", 16.51235, 106.52345)]
+
+WEAPONS_NEAR_PLACES_SQL = f"""
+WITH places(place, lat, lon) AS (VALUES {", ".join(f"('{p}', {lat}::DOUBLE, {lon}::DOUBLE)" for p, lat, lon in PLACES)}),
+points AS (SELECT WEAPONTYPE, {RAW_WEIGHT} AS w, {LATITUDE} AS y, {LONGITUDE} AS x FROM sorties),
+near AS (SELECT place, WEAPONTYPE, w,
+                2 * 6371 * asin(sqrt(least(1, pow(sin(radians(y - lat) / 2), 2)
+                    + cos(radians(lat)) * cos(radians(y)) * pow(sin(radians(x - lon) / 2), 2)))) AS km
+         FROM points CROSS JOIN places WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT place, WEAPONTYPE, count(*) AS n_rows, sum(w) AS total_weight, min(km) AS nearest_km
+FROM near WHERE km <= 25 GROUP BY place, WEAPONTYPE
+"""
+
+
+def weapons_near_places(spark: SparkSession, folder: str, radius_km: float = 25.0) -> DataFrame:
+    """Per place of interest and weapon code, what was delivered within the radius and how close."""
+    # as an Arrow table, the list's size is known to Spark, which then leaves the records in place
+    of_interest = spark.createDataFrame(pa.table(dict(zip(("place", "latitude", "longitude"), map(list, zip(*PLACES))))))
+    return places.weapons_near_places(_sorties(spark, folder), of_interest, radius_km)

@@ -33,6 +33,14 @@ def cell(x: str, limit: int) -> str:
             f"THEN CAST(floor({value} * 10) AS BIGINT) END)")
 
 
+def coordinate(x: str, limit: int) -> str:
+    return (f"(CASE WHEN regexp_full_match({x}, '{COORDINATE_PATTERN}') AND abs(TRY_CAST({x} AS DOUBLE)) <= {limit} "
+            f"THEN TRY_CAST({x} AS DOUBLE) END)")
+
+
+LATITUDE = coordinate("TGTLATDD_DDD_WGS84", 90)
+LONGITUDE = coordinate("TGTLONDDD_DDD_WGS84", 180)
+
 CELL_LAT = cell("TGTLATDD_DDD_WGS84", 90)
 CELL_LON = cell("TGTLONDDD_DDD_WGS84", 180)
 

@@ -18,7 +18,11 @@ REPORTS = ["weight_by_weapon_type", "top_weapon_types_by_weight", "weight_by_cou
            "aircraft_weapon_mix", "approx_weight_quantiles", "coordinate_quality_report", "mission_date_quality",
            "exact_duplicate_records", "resent_records", "weapon_class_grid", "aircraft_mission_function_mix",
            "takeoff_base_summary", "late_arrival_report", "weapon_layer_bounds", "target_cell_weapon_mix",
-           "mission_function_by_year", "country_weapon_class_by_year"]
+           "mission_function_by_year", "country_weapon_class_by_year", "weapons_near_places"]
+
+
+def test_places_travel_to_the_records(spark):
+    assert "Inner, BuildRight" in _plan(R.weapons_near_places(spark, data_folder("sf0.001")))
 
 
 @pytest.mark.parametrize("name", REPORTS)
