@@ -77,13 +77,14 @@ def link_replies(messages: DataFrame, id_column: str = "message_id", order_colum
                .select("message_id", F.col("best.original.message_id").alias("reply_to")))
     answers = work.save(answers)
 
-    # each round doubles the distance to the message that a link leads to
-    paths = work.save(answers.select("message_id", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth")))
+    # each round doubles the distance to the message that a link leads to; paths that ended are not followed again
+    paths = work.save(answers.select("message_id", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth"),
+                                     F.lit(True).alias("moved")))
     while True:
         further = paths.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        longer = work.save(paths.join(further, "top", "left").select(
+        longer = work.save(paths.where("moved").join(further, "top", "left").select(
             "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")))
+            F.col("next").isNotNull().alias("moved")).unionByName(paths.where("not moved")))
         moved = longer.where("moved").limit(1).count()
         work.drop(paths)
         paths = longer
