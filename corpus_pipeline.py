@@ -56,8 +56,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in sequences of 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Place the documents in sequences of 2048 tokens; each piece has its token ids."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), with_ids=True)
 
 
 STAGES = [
@@ -70,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; returns the packed pieces."""
+    """Apply all stages to the folder's ``documents``; returns the packed pieces with their token ids."""
     work = Workspace(spark, "corpus")
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:

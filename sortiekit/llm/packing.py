@@ -12,7 +12,7 @@ import functools
 import zlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,27 +69,36 @@ def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _cut(ids: bytes, capacity: int, with_ids: bool) -> list[dict]:
-    """Pieces of at most ``capacity`` tokens; all but the first have exactly that many."""
+def _cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
+    """Piece, start, length and checksum, in text order; all but the first have exactly ``capacity`` tokens."""
     count = len(ids) // 4
     first = (count - 1) % capacity + 1
     found = []
     for piece, end in enumerate(range(first, count + 1, capacity)):
         start = end - capacity if piece else 0
-        part = ids[4 * start : 4 * end]
-        found.append({"piece": piece, "start": start, "length": end - start, "ids_crc32": zlib.crc32(part)}
-                     | ({"ids": np.frombuffer(part, "<u4").astype(np.int32)} if with_ids else {}))
+        found.append((piece, start, end - start, zlib.crc32(memoryview(ids)[4 * start : 4 * end])))
     return found
 
 
 def _pieces(ranks_path: str, capacity: int, end_id: int, with_ids: bool):
-    ids = ",ids:array<int>" if with_ids else ""
+    kind = "piece:int,start:bigint,length:bigint,ids_crc32:bigint" + (",ids:array<int>" if with_ids else "")
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.pandas_udf(f"array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint{ids}>>")
-    def pieces(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf(f"array<struct<{kind}>>")
+    def pieces(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks_path)
-        return pd.Series([_cut(encoder.encode(text) + end, capacity, with_ids) for text in texts])
+        found, ends, ids = [], [0], bytearray()
+        for text in texts:
+            own = encoder.encode(text.as_py()) + end
+            found += _cut(own, capacity)
+            ends.append(len(found))
+            if with_ids:
+                ids += own
+        piece, start, length, crc32 = np.array(found, np.int64).reshape(-1, 4).T
+        columns = {"piece": pa.array(piece.astype(np.int32)), "start": pa.array(start), "length": pa.array(length), "ids_crc32": pa.array(crc32)}
+        if with_ids:  # the pieces follow one another without a gap
+            columns["ids"] = pa.ListArray.from_arrays(np.append(0, length.cumsum()).astype(np.int32), np.frombuffer(ids, "<i4"))
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
     return pieces
 
@@ -118,12 +127,15 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_i
     short = short.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups))).drop("row")
     schema = short.drop("group").schema.add("sequence_id", "long").add("offset", "long")
 
-    def packed(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("length", ascending=False, kind="stable")
-        sequences, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
-        return group.assign(sequence_id=sequences * groups + group["group"], offset=offsets).drop(columns="group")
+    def packed(group: pa.Table) -> pa.Table:
+        lengths = group["length"].to_numpy()
+        order = np.argsort(-lengths, kind="stable")
+        sequences, offsets = np.empty_like(lengths), np.empty_like(lengths)
+        sequences[order], offsets[order] = sum_of_squares(lengths[order], capacity)
+        sequences = sequences * groups + group["group"][0].as_py()
+        return group.drop_columns("group").append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
-    return short.groupBy("group").applyInPandas(packed, schema).unionByName(whole)
+    return short.groupBy("group").applyInArrow(packed, schema).unionByName(whole)
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -188,3 +188,4 @@ def test_pipeline_handles_odd_and_empty_tables(spark, docs, scratch_dir):
             before, kept = kept, spark.read.parquet(f"{scratch_dir}/{name}-{step}")
             assert kept.columns == before.columns or step == 4
         assert (kept.count() > 0) == (name == "all")
+        assert all(len(piece.ids) == piece.length and zlib.crc32(np.array(piece.ids, "<u4").tobytes()) == piece.ids_crc32 for piece in kept.collect())
