@@ -28,6 +28,9 @@ CACHED_WORDS = 600_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the vocabulary's tokenizer splits a text before it merges bytes."""
 
+ADDED_TOKENS = {"<|endoftext|>": 50256}
+"""Texts that the vocabulary's tokenizer takes for one token each; the rank file lacks them."""
+
 
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers, encoding a word seen again only once.
@@ -40,13 +43,13 @@ class Encoder:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._opens = np.zeros(max(ranks.values()) + 1, bool)
+        self._encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
+        self._opens = np.zeros(self._encoding.max_token_value + 1, bool)
         self._opens[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._encoding.encode_ordinary(text), "<u4")
+        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4")
 
     def encode(self, text: str) -> bytes:
         first, *words = text.split(" ")

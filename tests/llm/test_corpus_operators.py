@@ -95,6 +95,17 @@ def test_cached_words_encode_like_whole_texts(text):
         assert encoder.encode(text) == encoder._encode(text).tobytes()
 
 
+@pytest.mark.parametrize("text", ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>b c", "a  <|endoftext|>\n b", "x <|endoftext|><|endoftext|> <|endoftext|"])
+def test_added_tokens_encode_like_the_tokenizer(text):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    encoder = packing.Encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for _ in range(2):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+
+
 def test_a_new_shard_only_takes_rows(docs):
     tree = even_tree(12)
     placed = assign_shards(docs, tree, with_new_shard(tree, "12")).toPandas()
