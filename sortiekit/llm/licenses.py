@@ -77,12 +77,14 @@ class TemplateIndex:
         codes = shingle_codes(self._codes.of([word for own in words for word in own]), self._size)
         self._codes.trim()
         places: dict[int, list[np.ndarray]] = {}
+        longest = max(self._windows)
+        beyond = np.full(longest - 1, np.iinfo(np.uint32).max, np.uint32)  # so that the last shingles have whole windows too
         for band in range(BANDS):
-            lowest, length = _hashes(codes, band), 1
+            lowest, length = np.concatenate([_hashes(codes, band), beyond]), 1
             while True:
                 for template in self._windows.get(length, ()):
                     places.setdefault(template, []).append(np.flatnonzero(lowest == self._templates[template][2][band]))
-                if length >= max(self._windows) or len(lowest) <= length:
+                if length >= longest:
                     break
                 lowest, length = np.minimum(lowest[:-length], lowest[length:]), 2 * length
         found: list[list[dict]] = [[] for _ in texts]

@@ -161,7 +161,10 @@ def test_licence_notices_are_found_in_place():
         text = f"{' '.join(WORDS)} {notice}\n{' '.join(WORDS)}"
         found = {f["license"]: text[f["start"] : f["end"]] for f in index.find(["", text])[1]}
         assert found[name] == notice
+        (alone,) = index.find([notice])
+        assert name in {f["license"] for f in alone if notice[f["start"] : f["end"]] == notice}
     assert index.find([" ".join(WORDS), "", "Licensed under"]) == [[], [], []]
+    assert index.find([""]) == [[]]
 
 
 def test_personal_data_patterns_and_field():
