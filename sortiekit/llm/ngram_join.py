@@ -96,7 +96,8 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     input row, repeated and null ids included: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id in the group; a document alone has its own)
     and ``text_set`` (equal for texts with equal sets; null without words).
-    Other columns of ``docs`` are not read.
+    Other columns of ``docs`` are not read.  Only as many links are looked for as
+    hold the groups together, so neither all similar pairs nor their number are known.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "linked-documents")
