@@ -216,12 +216,12 @@ def csv_train_aircraft_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.train_job(records.select(*AIRCRAFT_MODEL.model_columns), new_folder(spark, "model-from-csv"))
 
 
-def csv_predict_aircraft(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted aircraft of every scorable record of delivered CSV files, also written as one text file."""
+def csv_predict_aircraft(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
+    """Predicted aircraft of every scorable record of delivered CSV files, also written as text, in one file if asked."""
     records = parse_csv_lines(read_table(spark, folder, "sortie_csv_lines"), AIRCRAFT_MODEL.features)
     return models.predict_job(spark, records.select(*AIRCRAFT_MODEL.features), new_folder(spark, "predictions"),
                               saved_model_path(spark, folder, AIRCRAFT_MODEL),
-                              quarantine_path=new_folder(spark, "quarantine"), single_file=True)
+                              quarantine_path=new_folder(spark, "quarantine"), single_file=single_file)
 
 
 def predict_target_type(spark: SparkSession, folder: str) -> DataFrame:

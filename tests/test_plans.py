@@ -55,3 +55,11 @@ def test_csv_parsing_has_no_python(spark):
 def test_vocabulary_counts_are_partial(spark):
     plan = _plan(M.category_vocabulary(spark, data_folder("sf0.001")))
     assert "partial_count" in plan and "Python" not in plan
+
+
+def test_csv_predictions_go_to_one_file_only_if_asked(spark, monkeypatch):
+    monkeypatch.setattr(M, "saved_model_path", lambda *_: "model")
+    monkeypatch.setattr(M.models, "predict_job", lambda *_, single_file, **__: single_file)
+    folder = data_folder("sf0.001")
+    assert not M.csv_predict_aircraft(spark, folder)
+    assert M.csv_predict_aircraft(spark, folder, single_file=True)
