@@ -2,7 +2,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from support import data_folder
 from sortiekit import columns as C
 from sortiekit.operators import classify
 from sortiekit.operators.decoder import LabelDecoder

@@ -1,6 +1,6 @@
 import os
 
-from conftest import data_folder
+from support import data_folder
 from sortiekit import cli
 
 

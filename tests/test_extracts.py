@@ -96,7 +96,7 @@ def test_layers_keep_values_apart_and_exact(spark, scratch_dir):
 
 
 def test_extract_plan_pushes_filters_and_prunes(spark):
-    from conftest import data_folder
+    from support import data_folder
     df = spark.read.parquet(os.path.join(data_folder("sf0.001"), "sorties.parquet"))
     plan = points.weighted_points(df, "GP BOMB 500 LB (M1)")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(WEAPONTYPE), EqualTo(WEAPONTYPE,GP BOMB 500 LB (M1))" in plan
@@ -107,7 +107,7 @@ def test_extract_plan_pushes_filters_and_prunes(spark):
 
 
 def test_export_round_trip_loses_no_value(spark):
-    from conftest import data_folder
+    from support import data_folder
     from sortiekit.plans import extract_queries as X
     folder = data_folder("sf0.01")
     weapon = "RKT LCHR, 19 TUBE (Q7)"

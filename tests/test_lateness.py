@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from conftest import data_folder
+from support import data_folder
 from sortiekit.operators.lateness import late_arrival_report
 
 

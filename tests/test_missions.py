@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from support import data_folder
 from sortiekit import columns as C
 from sortiekit.operators import places
 from sortiekit.operators.importance import with_shuffled

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_folder
+from support import data_folder
 from sortiekit.plans import ingest_queries as I
 from sortiekit.plans import model_queries as M
 from sortiekit.plans import report_queries as R

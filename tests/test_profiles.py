@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from support import data_folder
 from sortiekit.operators import duplicates, profiling, summaries
 from sortiekit.plans import extract_queries as X
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from support import data_folder
 from sortiekit.operators import points, summaries
 from sortiekit.sources.csv_lines import parse_csv_lines
 from sortiekit.streaming import jobs, sinks
