@@ -7,6 +7,7 @@ a single rule costs reads the bits again, never the texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -42,20 +43,30 @@ def _count_of(text: Column, characters: str) -> Column:
     return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
 
 
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values of a sorted array whose key equals that of the value before or after."""
+    same = lambda a, b: F.coalesce(key(a) == key(b), F.lit(False))
+    return let(values, lambda own: F.filter(own, lambda v, i: same(v, F.get(own, i - 1)) | same(v, F.get(own, i + 1))))
+
+
 def repeated_words(words: Column) -> Column:
     """Number of words that lie in a window of three words found more than once in the text.
 
-    Each window becomes a number: a hash of its words above, its position below.
-    After sorting, equal windows are neighbours.
+    Each window becomes a number: the low bits of its hash above, its position
+    below.  After sorting, equal windows are neighbours.  In very long texts the bits
+    that are left may also be equal by chance, so neighbours are compared again by
+    their whole hash.
     """
     def of_windows(words: Column, bits: Column) -> Column:
-        window = lambda i: F.call_function("shiftleft", F.xxhash64(words[i], words[i + 1], words[i + 2]), bits).bitwiseOR(i.cast("long"))
+        whole = lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])
+        window = lambda i: F.call_function("shiftleft", whole(i), bits).bitwiseOR(i.cast("long"))
+        position = lambda code: code.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).cast("int")
         codes = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-        same = lambda a, b: F.coalesce(F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0, F.lit(False))
-        twice = let(codes, lambda c: F.filter(c, lambda code, i: same(code, F.get(c, i - 1)) | same(code, F.get(c, i + 1))))
-        position = lambda code: code.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
+        alike = _with_equal_neighbour(codes, lambda code: F.call_function("shiftright", code, bits))
+        hashed = F.sort_array(F.transform(F.transform(alike, position), lambda at: F.struct(whole(at).alias("hash"), at.alias("at"))))
+        twice = F.transform(_with_equal_neighbour(hashed, lambda found: found["hash"]), lambda found: found["at"].cast("long"))
         covered = F.aggregate(
-            F.sort_array(F.transform(twice, position)), F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end")),
+            F.sort_array(twice), F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end")),
             lambda sofar, at: F.struct((sofar["words"] + at + 3 - F.greatest(at, sofar["end"])).alias("words"), (at + 3).alias("end")))
         return covered["words"]
 

@@ -127,6 +127,12 @@ def test_rules_are_stored_once_and_read_by_policies(docs):
     assert sum(cost.values()) == sum(not r.ok and r.failures.bit_count() == 1 for r in failures)
 
 
+def test_very_long_texts_repeat_no_words_by_chance(spark):
+    numbers = F.sequence(F.lit(1), F.lit(6_000_000))
+    text = F.array_join(F.transform(numbers, lambda i: i.cast("string")), " ")
+    assert rule_ledger(spark.range(1).select(text.alias("text"))).first().ledger.n_repeat_words == 0
+
+
 def test_replies_are_linked_through_their_quotes(spark):
     # messages made up for the test
     rows = [("a", 1, "Shall we meet?\n\nAt noon."), ("b", 2, "Yes.\n\nOn Monday, A wrote:\n> Shall we  meet?\n>\n> At noon."),
