@@ -9,13 +9,15 @@ similarity hold together.  Its steps:
    set.  So linked sets share many of their ``a + a/2 + 1`` smallest codes.  Sets
    that share too few of these with any other set are done: they link with none.
 3. Of a remaining set's shared codes, only the rarest are needed to meet each
-   linked set, which keeps common passages from joining unrelated texts.  Sets
-   that meet form a family; linked sets are always in one family.
+   linked set, which keeps common passages from bringing unrelated texts together.
+   Sets that have such a code in common are searched together, in a family that is
+   named after the first set with that code.  A set may be in several families.
 4. Inside a family, a T-occurrence search finds the sets that share the required
    number of shingles: short inverted lists are merged, long ones are probed by
    binary search (DivideSkip).  Large families are cut into blocks of bounded
    size, after all members that link with the family's most typical set are
    known to belong together and need no search among themselves.
+5. Only links found in this way join documents into groups.
 """
 
 from __future__ import annotations
@@ -124,18 +126,17 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80,
 
 
 def _families(distinct: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Sets that may link with another: ``node``, ``n_shingles``, ``source``, ``family``, ``fame``."""
+    """Sets that may link with another: ``node``, ``n_shingles``, ``source``, ``fame``, ``family``, a row for each family."""
     postings = distinct.select("node", F.explode("sketch").alias("code"))
     shared = postings.groupBy("code").agg(F.count("*").alias("sets"), F.min("node").alias("first")).where("sets > 1")
     met = (postings.join(shared, "code").groupBy("node")
            .agg(F.array_sort(F.collect_list(F.struct("sets", "code", "first"))).alias("codes"))
            .join(distinct.drop("sketch"), "node")
            .withColumn("spare", F.size("codes") - F.col("overlap") + 1).where("spare > 0"))
-    met = work.save(met.select("node", "n_shingles", "source",
-                               F.aggregate("codes", F.lit(0).cast("long"), lambda total, c: total + c["sets"]).alias("fame"),
-                               F.array_distinct(F.transform(F.slice("codes", 1, F.col("spare")), lambda c: c["first"])).alias("firsts")))
-    groups = connected_components(met.select(F.col("node").alias("a"), F.explode("firsts").alias("b")), work)
-    return work.save(met.drop("firsts").join(groups, "node").withColumnRenamed("component", "family"))
+    return work.save(met.select(
+        "node", "n_shingles", "source",
+        F.aggregate("codes", F.lit(0).cast("long"), lambda total, c: total + c["sets"]).alias("fame"),
+        F.explode(F.array_distinct(F.transform(F.slice("codes", 1, F.col("spare")), lambda c: c["first"]))).alias("family")))
 
 
 def _overlap_share(a: Column, b: Column, percent: int) -> Column:
@@ -148,18 +149,19 @@ def _links(texts: DataFrame, families: DataFrame, size: int, percent: int, work:
     totals = families.groupBy("family").agg(
         F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
         F.max(F.struct("fame", "node")).getField("node").alias("hub")).where("members > 1")
-    chosen = families.join(totals, "family").withColumn("blocks", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int"))
-    chosen = chosen.select(F.col("source").alias("from"), "node", "family", "blocks", "hub")
+    located = families.join(totals, "family").withColumn("blocks", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int"))
+    chosen = located.groupBy("node").agg(F.first("source").alias("from"), F.collect_list(F.struct("family", "blocks", "hub")).alias("families"))
     sets = work.save(texts.join(chosen, F.col("source").eqNullSafe(F.col("from")))
-                     .select("node", "family", "blocks", "hub", _whole_sets(size)("text").alias("codes"))
+                     .select("node", "families", _whole_sets(size)("text").alias("codes"))
                      .dropDuplicates(["node"]))
 
-    large = sets.where("blocks > 1")
+    members = sets.select("node", "codes", F.inline("families"))
+    large = members.where("blocks > 1")
     hubs = large.where("node = hub").select("family", F.col("codes").alias("hub_codes"))
     near = work.save(large.where("node != hub").join(hubs, "family")
-                     .where(_overlap_share(F.col("codes"), F.col("hub_codes"), percent)).select("node", "hub"))
-    settled = near.select("node", F.lit(True).alias("settled"))
-    members = sets.join(settled, "node", "left").withColumn("asks", F.col("settled").isNull())
+                     .where(_overlap_share(F.col("codes"), F.col("hub_codes"), percent)).select("family", "node", "hub"))
+    settled = near.select("family", "node", F.lit(True).alias("settled"))
+    members = members.join(settled, ["family", "node"], "left").withColumn("asks", F.col("settled").isNull())
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     steps = F.sequence(F.lit(0), F.col("blocks") - 1)
     places = F.concat(
@@ -170,7 +172,7 @@ def _links(texts: DataFrame, families: DataFrame, size: int, percent: int, work:
     blocks = members.select("family", "node", "codes", F.explode(places).alias("place")).select("family", "node", "codes", "place.*")
     found = blocks.groupBy("family", "held", "asked").applyInPandas(
         lambda block: _search_block(block, percent), "a long, b long")
-    return work.save(found.union(near.select("node", "hub")))
+    return work.save(found.union(near.select("node", "hub")).distinct())
 
 
 def _search_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:

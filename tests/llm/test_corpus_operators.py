@@ -209,3 +209,10 @@ def test_pipeline_handles_odd_and_empty_tables(spark, docs, scratch_dir):
             assert kept.columns == before.columns or step == 4
         assert (kept.count() > 0) == (name == "all")
         assert all(len(piece.ids) == piece.length and zlib.crc32(np.array(piece.ids, "<u4").tobytes()) == piece.ids_crc32 for piece in kept.collect())
+
+
+def test_unrelated_texts_of_few_words_form_no_group(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(WORDS[:40], k=200))) for i in range(4_000)]
+    found = linked_documents(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=80)
+    assert found.where("component_id != doc_id").count() == 0 and found.count() == 4_000
