@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortiekit.llm.decontamination import benchmark_passages
+from sortiekit.llm.fill_in_middle import fill_in_middle, restored_text
 from sortiekit.llm.licenses import license_notices
 from sortiekit.llm.line_dedup import drop_repeated_lines
 from sortiekit.llm.ngram_join import linked_documents
 from sortiekit.llm.packing import pack_documents
 from sortiekit.llm.personal_data import KINDS, personal_data
 from sortiekit.llm.personal_data import fit_on as fit_spans
+from sortiekit.llm.piece_tokens import piece_ids, piece_text
 from sortiekit.llm.quality_rules import passes, rule_ledger
 from sortiekit.llm.shards import assign_shards, even_tree, with_new_shard
 from sortiekit.llm.toxicity import TRAINING_DOCUMENTS, ToxicityModel, fit_on, toxicity
@@ -96,3 +98,25 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents carry which licence notices, and where?"""
     return read_table(spark, folder, "documents").select("doc_id", F.inline(license_notices(F.col("text"))))
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How is each document rearranged, so that a model learns to fill in its middle?"""
+    made = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"), text_column="text", output="example")
+    text, form = F.col("example.text"), F.col("example.form")
+    return made.select("doc_id", "example.n", form, F.col("example.prefix_units").alias("prefix_chars"),
+                       F.col("example.middle_units").alias("middle_chars"), _sha256(text).alias("output_sha256"),
+                       _sha256(restored_text(text, form)).alias("restored_sha256"))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What are each document's tokens in a vocabulary of merged pieces, and what text do they give back?"""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = read_table(spark, folder, "documents").select("doc_id", piece_ids(F.col("text"), model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                          _sha256(piece_text(F.col("ids"), model)).alias("decoded_sha256"))
