@@ -159,7 +159,8 @@ def piece_ids(text: Column, path: str) -> Column:
         ends = np.cumsum([0, *(len(ids) // 4 for ids in own)], dtype=np.int64).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(own), "<i4"))
 
-    return encoded(F.coalesce(text.cast("string"), F.lit("")))
+    # Spark repeats a deterministic function for each column that is made from its result
+    return encoded.asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def piece_text(ids: Column, path: str) -> Column:
