@@ -21,6 +21,9 @@ ERRORS_PER_WORD = 0.2
 ITEMS_PER_BLOCK = 20_000
 """Items that one pass holds in memory; more of them are taken block by block."""
 
+SHORT_ITEM_WORDS = 5
+"""An item with fewer words, such as a one-word answer, counts only where it is a whole line."""
+
 SLICE_WORDS = 1_000_000
 _FILTER_BITS = np.uint64((1 << 20) - 1)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,6 +50,12 @@ def closest(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
+def _is_line(text: str, start: int, end: int) -> bool:
+    """Whether nothing else stands on the lines of this part of a text."""
+    before, after = text[text.rfind("\n", 0, start) + 1 : start], text[end:].split("\n", 1)[0]
+    return not before.strip() and not after.strip()
+
+
 class ItemIndex:
     """The pieces of benchmark items by their number of words."""
 
@@ -104,7 +113,10 @@ class ItemIndex:
         if not found:
             return []
         offsets = [word.span() for word in _WORD.finditer(text)]
-        return [{"item_id": item_id, "edits": edits, "start": offsets[a][0], "end": offsets[b - 1][1]} for edits, a, b in found]
+        places = [(edits, offsets[a][0], offsets[b - 1][1]) for edits, a, b in found]
+        if len(pattern) < SHORT_ITEM_WORDS:
+            places = [(edits, start, end) for edits, start, end in places if _is_line(text, start, end)]
+        return [{"item_id": item_id, "edits": edits, "start": start, "end": end} for edits, start, end in places]
 
 
 def _search(items: list[tuple[int, str]], errors_per_word: float):
@@ -131,9 +143,10 @@ def benchmark_passages(text: Column, items: DataFrame, errors_per_word: float =
     """The benchmark items in a text: array of ``item_id``, ``edits``, ``start``, ``end``.
 
     An item counts if at most one word in five (``errors_per_word``) is changed,
-    added or missing.  Case and punctuation around words don't matter.  Items
-    without words match nothing; a null or empty text has no items.  Offsets are
-    code points, the end exclusive.
+    added or missing.  Case and punctuation around words don't matter.  An item of
+    fewer than five words counts only where it is a whole line.  Items without words
+    match nothing; a null or empty text has no items.  Offsets are code points, the
+    end exclusive.
     """
     items = items.select(F.col(id_column).cast("long").alias("item_id"), F.col(text_column).cast("string").alias("text")).dropna()
     blocks = -(-items.count() // ITEMS_PER_BLOCK)

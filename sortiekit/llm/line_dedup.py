@@ -76,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
     spark = docs.sparkSession
     work = Workspace(spark, "document-lines")
     rows = docs.select(F.struct("*").alias("row"), text_of(text_column).alias("text"))
-    coded = rows.withColumn("text_code", F.xxhash64("text"))
+    coded = rows.withColumn("text_code", F.unhex(F.md5(F.col("text").cast("binary"))))
     lines = work.save(coded.select("text_code", line_keys(F.col("text"), min_length).alias("keys"))
                       .withColumn("batch", F.pmod(F.xxhash64("text_code"), F.lit(batches))))
 

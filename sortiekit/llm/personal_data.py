@@ -18,11 +18,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortiekit.llm.columns import bounded_sample
+
 KINDS = ("email", "ip", "card", "phone")
 SPAN_WORDS = 5
 TRAINING_DOCUMENTS = 3_000
 """Documents with a digit or an ``@`` that the field is fitted on, at most; taken in the order of a hash."""
 
+TRAINING_RUN_WORDS = 50
+"""Longer runs of words with digits are not learned from: they are tables of numbers and would outweigh all else."""
+
 STEPS = 60
 TRAILING = ".,;:!?)'\""
 
@@ -94,7 +99,7 @@ def _features(span: str, words: int) -> tuple[str, ...]:
     luhn = 13 <= len(digits) <= 19 and passes_luhn(digits)
     parts = span.split(".")
     ip = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) <= 3 and int(p) <= 255 for p in parts)
-    return (f"shape {shape[:40]}", f"digits {min(len(digits), 20)}", f"words {words}", f"luhn {luhn}", f"ip {ip}",
+    return (f"shape {shape}", f"digits {min(len(digits), 20)}", f"words {words}", f"luhn {luhn}", f"ip {ip}",
             f"first {shape[:1]}", f"at {span.count('@')}", "any")
 
 
@@ -142,8 +147,8 @@ def fit(texts: list[str]) -> SpanModel:
     for text in texts:
         base = {(start, end): KINDS.index(kind) for kind, start, end in pattern_spans(text)}
         for run in _runs(text):
-            if len(run) > 50:
-                continue  # tables of numbers would outweigh all else
+            if len(run) > TRAINING_RUN_WORDS:
+                continue
             candidates = _candidates(text, run)
             gold = tuple((i, j, kind) for i, j, _ in candidates if (kind := base.get((run[i][0], run[j - 1][1]), -1)) >= 0)
             seen[len(run), tuple(candidates), gold] += 1
@@ -177,7 +182,7 @@ def fit(texts: list[str]) -> SpanModel:
 def fit_on(docs: DataFrame, text_column: str = "text", max_documents: int = TRAINING_DOCUMENTS) -> SpanModel:
     """Fit a field to at most ``max_documents`` rows whose text has a digit or an ``@``."""
     rows = docs.select(F.col(text_column).cast("string").alias("text")).where("text rlike '[0-9@]'")
-    return fit([row["text"] for row in rows.orderBy(F.xxhash64("text")).limit(max_documents).collect()])
+    return fit([row["text"] for row in bounded_sample(rows, "text", max_documents)])
 
 
 def personal_data(text: Column, model: SpanModel) -> Column:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortiekit.llm.columns import bounded_sample
 from sortiekit.llm.decontamination import benchmark_passages
 from sortiekit.llm.fill_in_middle import fill_in_middle, restored_text
 from sortiekit.llm.licenses import license_notices
@@ -62,7 +63,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model fitted on labelled documents outside the held-out fold."""
-    labels = labels.where(~_held_out()).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCUMENTS)
+    labels = labels.where(~_held_out()).select("doc_id", "toxic")
+    labels = docs.sparkSession.createDataFrame(bounded_sample(labels, "doc_id", TRAINING_DOCUMENTS), labels.schema)
     return fit_on(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 

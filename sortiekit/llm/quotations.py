@@ -15,7 +15,7 @@ from sortiekit.llm.columns import WHITE_SPACE, let, lower_ascii, text_of
 from sortiekit.llm.workspace import Workspace
 
 QUOTE_MARKS = r"^(?:>[ \t]?)+"
-INTRODUCTION = r"^On .{1,200} wrote:\s*$"
+INTRODUCTION = r"^On .+ wrote:\s*$"
 """The line that mail programs put before a quote; it belongs to no passage."""
 
 

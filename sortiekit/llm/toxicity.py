@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sortiekit.llm.columns import bounded_sample
+
 TRAINING_DOCUMENTS = 3_000
 """Labelled documents that a field is fitted on, at most; taken in the order of a hash."""
 
@@ -162,7 +164,7 @@ def fit_on(labelled: DataFrame, text_column: str = "text", label_column: str = "
            max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit a field to at most ``max_documents`` labelled rows; rows without a text or a label don't count."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("toxic")).dropna()
-    rows = rows.orderBy(F.xxhash64("text"), "toxic").limit(max_documents).collect()
+    rows = bounded_sample(rows, "text", max_documents, "toxic")
     return fit([row["text"] for row in rows], [row["toxic"] == 1 for row in rows])
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortiekit.llm import decontamination, licenses, packing, personal_data, toxicity
+from sortiekit.llm.columns import bounded_sample
 from sortiekit.llm.line_dedup import drop_repeated_lines
 from sortiekit.llm.ngram_join import linked_documents
 from sortiekit.llm.packing import pack_documents
@@ -161,6 +162,11 @@ def test_edit_distance_and_planted_items():
     assert text[found["start"] : found["end"]] == changed and found["edits"] == 2 and not nothing and not empty
 
 
+def test_short_items_count_as_whole_lines_only():
+    index = decontamination.ItemIndex([(1, "Yes"), (2, "in the end")], 0.2)
+    assert index.find(["He said yes.\nAnd in the end so did she.", "so\n yes.\nno"]) == [[], [{"item_id": 1, "edits": 0, "start": 4, "end": 8}]]
+
+
 def test_licence_notices_are_found_in_place():
     index = licenses.TemplateIndex(licenses.NOTICES)
     for name, notice in licenses.NOTICES.items():
@@ -216,3 +222,11 @@ def test_unrelated_texts_of_few_words_form_no_group(spark):
     rows = [(i, " ".join(rng.choices(WORDS[:40], k=200))) for i in range(4_000)]
     found = linked_documents(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=80)
     assert found.where("component_id != doc_id").count() == 0 and found.count() == 4_000
+
+
+def test_samples_are_those_with_the_smallest_hashes(spark):
+    rows = spark.range(50_000).select((F.col("id") % 40_000).alias("id"), F.lit("same").alias("text"))
+    expected = [r.id for r in rows.orderBy(F.xxhash64("id")).limit(500).collect()]
+    assert [r.id for r in bounded_sample(rows, "id", 500)] == expected
+    assert len(bounded_sample(rows, "text", 500)) == 500 and len(bounded_sample(rows.limit(7), "id", 500)) == 7
+    assert bounded_sample(rows.limit(0), "id", 500) == []
