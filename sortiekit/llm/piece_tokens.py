@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 """What vocabularies have in place of a space."""
 
-CACHED_WORDS = 1_000_000
-CACHED_PAIRS = 2_000_000
+CACHED_WORDS = 700_000
+CACHED_PAIRS = 1_000_000
 
 LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
 """Characters between which a word is cut if no piece joins them; that only saves time."""
@@ -148,6 +148,11 @@ def _tokenizer(path: str) -> PieceTokenizer:
     return PieceTokenizer(path)
 
 
+def _lists(own: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in own)], dtype=np.int64).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(own), "<i4"))
+
+
 def piece_ids(text: Column, path: str) -> Column:
     """The ids of a text by the vocabulary file at ``path``; a null or empty text has none.
 
@@ -155,12 +160,9 @@ def piece_ids(text: Column, path: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = [_tokenizer(path).encode(text.as_py()) for text in texts]
-        ends = np.cumsum([0, *(len(ids) // 4 for ids in own)], dtype=np.int64).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(own), "<i4"))
+        return _lists([_tokenizer(path).encode(text.as_py()) for text in texts])
 
-    # Spark repeats a deterministic function for each column that is made from its result
-    return encoded.asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
+    return encoded(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def piece_text(ids: Column, path: str) -> Column:
@@ -170,3 +172,15 @@ def piece_text(ids: Column, path: str) -> Column:
         return pa.array([_tokenizer(path).decode(own.values.to_numpy().tolist()) if own.is_valid else None for own in lists], pa.string())
 
     return decoded(ids)
+
+
+def piece_round_trip(text: Column, path: str) -> Column:
+    """``ids`` of a text as by ``piece_ids`` and the ``text`` that these give back, to see what a vocabulary loses."""
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(path)
+        own = [tokenizer.encode(text.as_py()) for text in texts]
+        back = [tokenizer.decode(np.frombuffer(ids, "<i4").tolist()) for ids in own]
+        return pa.StructArray.from_arrays([_lists(own), pa.array(back, pa.string())], ["ids", "text"])
+
+    return both(F.coalesce(text.cast("string"), F.lit("")))

@@ -16,7 +16,7 @@ from sortiekit.llm.ngram_join import linked_documents
 from sortiekit.llm.packing import pack_documents
 from sortiekit.llm.personal_data import KINDS, personal_data
 from sortiekit.llm.personal_data import fit_on as fit_spans
-from sortiekit.llm.piece_tokens import piece_ids, piece_text
+from sortiekit.llm.piece_tokens import piece_round_trip
 from sortiekit.llm.quality_rules import passes, rule_ledger
 from sortiekit.llm.shards import assign_shards, even_tree, with_new_shard
 from sortiekit.llm.toxicity import TRAINING_DOCUMENTS, ToxicityModel, fit_on, toxicity
@@ -118,7 +118,7 @@ def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What are each document's tokens in a vocabulary of merged pieces, and what text do they give back?"""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = read_table(spark, folder, "documents").select("doc_id", piece_ids(F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-                          _sha256(piece_text(F.col("ids"), model)).alias("decoded_sha256"))
+    encoded = read_table(spark, folder, "documents").select("doc_id", piece_round_trip(F.col("text"), model).alias("made"))
+    return encoded.select("doc_id", F.size("made.ids").cast("long").alias("n_tokens"),
+                          _sha256(F.array_join(F.col("made.ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                          _sha256(F.col("made.text")).alias("decoded_sha256"))

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from sortiekit.llm.piece_tokens import PieceTokenizer, piece_ids, piece_text
+from sortiekit.llm.piece_tokens import PieceTokenizer, piece_ids, piece_round_trip, piece_text
 
 PARTS = [*"aetoinshr  \n\t▁é你好𝒳.,!<s>", " the", " and", "  ", "        ", "\x00", "ing", "�", "don't", "3.14", "km²."]
 
@@ -46,5 +46,7 @@ def test_columns_with_null_repeated_and_no_rows(spark, path):
     found = rows.select("ids", piece_ids(F.col("text"), path).alias("pieces")).select("ids", "pieces", piece_text(F.col("pieces"), path).alias("text"))
     assert {r.ids: (r.pieces, r.text) for r in found.collect()} == {
         i: (library.encode(t or ""), library.decode(library.encode(t or ""))) for i, t in enumerate(texts)}
-    assert found.limit(0).count() == 0
+    both = rows.select("ids", piece_round_trip(F.col("text"), path).alias("made")).select("ids", "made.ids", "made.text")
+    assert sorted(map(str, both.collect())) == sorted(str(r).replace("pieces=", "ids=") for r in found.collect())
+    assert found.limit(0).count() == both.limit(0).count() == 0
     assert spark.range(1).select(piece_text(F.lit(None).cast("array<int>"), path).alias("text")).first().text is None
