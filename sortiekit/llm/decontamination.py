@@ -24,7 +24,7 @@ ITEMS_PER_BLOCK = 20_000
 SHORT_ITEM_WORDS = 5
 """An item with fewer words, such as a one-word answer, counts only where it is a whole line."""
 
-SLICE_WORDS = 1_000_000
+SLICE_WORDS = 300_000
 _FILTER_BITS = np.uint64((1 << 20) - 1)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

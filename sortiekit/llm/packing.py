@@ -23,7 +23,7 @@ from sortiekit.llm.workspace import Workspace
 PIECES_PER_GROUP = 20_000
 """Pieces that are packed together; a group leaves a few sequences with room."""
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the vocabulary's tokenizer splits a text before it merges bytes."""

@@ -28,8 +28,8 @@ STEPS = 80
 NEGLIGIBLE = 0.01
 """A smaller marginal counts as none, so that length alone never makes a text toxic."""
 
-SLICE_WORDS = 500_000
-CACHED_WORDS = 500_000
+SLICE_WORDS = 200_000
+CACHED_WORDS = 200_000
 EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _WORD = re.compile(r"\S+")

@@ -20,7 +20,7 @@ class WordCodes(dict):
     With ``bare``, punctuation around a word doesn't count.
     """
 
-    def __init__(self, bare: bool = False, limit: int = 500_000):
+    def __init__(self, bare: bool = False, limit: int = 200_000):
         super().__init__()
         self._bare, self._limit = bare, limit
 
