@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sortiekit import columns as C
 from sortiekit.operators import classify, features
 from sortiekit.operators.classify import AIRCRAFT_MODEL, TARGET_TYPE_MODEL, ModelSpec
+from sortiekit.operators.confidence import fit_confidence, predict_with_confidence
 from sortiekit.operators.filters import filter_complete_cases
 from sortiekit.operators.importance import feature_importance
 from sortiekit.operators.profiling import stacked_values
@@ -236,6 +237,32 @@ def predict_aircraft_keep_unseen(spark: SparkSession, folder: str) -> DataFrame:
                               keep_unseen=True)
 
 
+def predict_aircraft_with_confidence(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Best guess of every scorable request and how likely it is right; the prediction stays open below ``threshold``."""
+    model = models.load_model(saved_model_path(spark, folder, AIRCRAFT_MODEL))
+    trusted = fit_confidence(model, AIRCRAFT_MODEL, _test_side(spark, folder, AIRCRAFT_MODEL))
+    requests = read_table(spark, folder, "scoring_requests").select("request_id", *AIRCRAFT_MODEL.features)
+    return predict_with_confidence(model, trusted, AIRCRAFT_MODEL, requests, threshold).select(
+        "request_id", "best_guess", "confidence", AIRCRAFT_MODEL.prediction)
+
+
+def refresh_aircraft_model(spark: SparkSession, folder: str, before: str = "2026-11-01", now: str = "2026-11-15") -> DataFrame:
+    """Replace the aircraft model fitted on records up to ``before`` if one fitted up to ``now`` does better on later ones.
+
+    Both are midnights in UTC.
+    """
+    midnight = lambda day: F.timestamp_seconds(F.unix_date(F.lit(day).cast("date")).cast("long") * 86_400)
+    records = read_table(spark, folder, "sorties")
+    older = records.where(F.col(C.LOADED_AT) < midnight(before))
+    n_old = filter_complete_cases(older, AIRCRAFT_MODEL.model_columns).count()
+    in_use = new_folder(spark, "model-in-use")
+    trained = classify.fit_model(older, AIRCRAFT_MODEL.with_params(train_percent=100))
+    classify.save_model(trained.model, in_use)
+    trained.release()
+    outcome = models.refresh_job(records, in_use, midnight(now), midnight(now), AIRCRAFT_MODEL)
+    return outcome.select(F.lit(n_old).cast("bigint").alias("n_old"), "*")
+
+
 def fill_missing_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     """Mission records with their aircraft: the recorded one or, where there is none, the predicted one."""
     model = models.load_model(saved_model_path(spark, folder, AIRCRAFT_MODEL))

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sortiekit import columns as C
 from sortiekit.operators import classify
 from sortiekit.operators.classify import ModelSpec
+from sortiekit.operators.filters import filter_complete_cases
 from sortiekit.runtime import new_folder
 from sortiekit.sources.csv import write_prediction_text
 
@@ -42,6 +45,42 @@ def train_job(records: DataFrame, model_path: str, spec: ModelSpec = classify.AI
     return records.sparkSession.createDataFrame([tuple(row)], METRICS_SCHEMA)
 
 
+def refresh_job(records: DataFrame, model_path: str, fit_before, test_from, spec: ModelSpec = classify.AIRCRAFT_MODEL) -> DataFrame:
+    """Refit the model in use on newer records and replace it if the new one is better.
+
+    The new model learns from all complete cases loaded before ``fit_before``.  Both
+    are then tested on the complete cases loaded from ``test_from`` on whose record
+    was never delivered before; a value that a model doesn't know makes it wrong.
+    ``model_path`` is overwritten only if the new model is right more often.  Returns
+    ``n_new``, ``n_test``, ``old_accuracy``, ``new_accuracy`` (null without test
+    rows) and ``replaced``.
+    """
+    loaded = F.col(C.LOADED_AT)
+    newer = records.where(loaded < fit_before)
+    complete = filter_complete_cases(records, spec.model_columns)
+    known = records.where(loaded < test_from).select(spec.key).distinct()
+    test = complete.where(loaded >= test_from).join(known, spec.key, "left_anti")
+
+    def right(model: PipelineModel) -> int:
+        scored = classify.score(model, spec, test)
+        return scored.where(F.col(spec.label) == F.col(spec.prediction)).count()
+
+    n_test, n_new = test.count(), filter_complete_cases(newer, spec.model_columns).count()
+    old_right, new_right = right(load_model(model_path)), 0
+    if n_new:
+        trained = classify.fit_model(newer, spec.with_params(train_percent=100))
+        try:
+            new_right = right(trained.model)
+            if new_right > old_right:
+                classify.save_model(trained.model, model_path)
+        finally:
+            trained.release()
+    share = lambda count: count / n_test if n_test else None
+    return records.sparkSession.createDataFrame(
+        [(n_new, n_test, share(old_right), share(new_right), new_right > old_right)],
+        "n_new bigint, n_test bigint, old_accuracy double, new_accuracy double, replaced boolean")
+
+
 def load_model(model_path: str) -> PipelineModel:
     """Load a saved category model."""
     return PipelineModel.load(model_path)
