@@ -4,6 +4,7 @@
     python -m sortiekit.cli use     --input REQUESTS --output OUT --model MODEL [--quarantine Q] [--single-file]
     python -m sortiekit.cli weighted-points  --input RECORDS --weapon CODE --output OUT [--single-file]
     python -m sortiekit.cli attribute-points --input RECORDS --column COL --value VALUE --output OUT
+    python -m sortiekit.cli attribute-points --input RECORDS --expression SQL --value VALUE --output OUT
 
 Inputs are Parquet by default; ``--format csv`` reads header CSV with every
 column as text.  Every path is given by the caller; outputs refuse existing
@@ -16,6 +17,7 @@ import argparse
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from sortiekit.operators.classify import AIRCRAFT_MODEL, TARGET_TYPE_MODEL
 from sortiekit.plans import extracts, models
@@ -44,7 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     wp.add_argument("--single-file", action="store_true")
     ap = sub.add_parser("attribute-points", help="extract the points of records with column = value")
     ap.add_argument("--input", required=True)
-    ap.add_argument("--column", required=True)
+    what = ap.add_mutually_exclusive_group(required=True)
+    what.add_argument("--column")
+    what.add_argument("--expression", help="SQL over the record's columns, such as left(MSNDATE, 4)")
     ap.add_argument("--value", required=True)
     ap.add_argument("--output", required=True)
     ap.add_argument("--single-file", action="store_true")
@@ -65,6 +69,8 @@ def main(argv: list[str] | None = None) -> None:
                            single_file=args.single_file)
     elif args.mode == "weighted-points":
         extracts.weighted_points_job(records, args.weapon, args.output, args.single_file)
+    elif args.expression:
+        extracts.attribute_points_by_job(records, F.expr(args.expression), args.value, args.output, args.single_file)
     else:
         extracts.attribute_points_job(records, args.column, args.value, args.output, args.single_file)
 

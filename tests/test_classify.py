@@ -122,3 +122,39 @@ def test_scoring_accuracy_on_labelled_requests(spark, folder):
     row = M.scoring_accuracy_on_labelled_requests(spark, folder).first()
     assert row["n_labelled"] > 0 and row["accuracy"] == row["n_correct"] / row["n_labelled"]
     assert row["accuracy"] >= 0.60 and row["accuracy"] > row["baseline"]
+
+
+def test_confidence_matches_how_often_the_model_is_right(spark):
+    from sortiekit.plans import model_queries as M
+
+    folder = data_folder("sf0.01")
+    known = spark.read.parquet(f"{folder}/scoring_requests.parquet").select("request_id", "VALID_AIRCRAFT_ROOT")
+    found = M.predict_aircraft_with_confidence(spark, folder).join(known, "request_id").toPandas()
+    assert found.confidence.between(0, 1).all() and (found.PREDICTED_AIRCRAFT.notna() == (found.confidence >= 0.8)).all()
+    labelled = found.dropna(subset=["VALID_AIRCRAFT_ROOT"])
+    right = labelled.best_guess == labelled.VALID_AIRCRAFT_ROOT
+    for _, own in labelled.groupby((labelled.confidence * 10).clip(upper=9).astype(int)):
+        assert len(own) < 300 or abs(own.confidence.mean() - right[own.index].mean()) <= 0.1
+    sure = labelled.PREDICTED_AIRCRAFT.notna()
+    assert right[sure].mean() >= 0.8 and sure.mean() >= 0.1
+
+
+def test_only_a_better_model_replaces_the_one_in_use(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from sortiekit.operators import classify
+    from sortiekit.plans import models
+
+    records = spark.read.parquet(f"{data_folder('sf0.001')}/sorties.parquet").cache()
+    spec = classify.AIRCRAFT_MODEL.with_params(max_iter=30)
+    midnight = lambda day: F.lit(f"{day} 00:00:00").cast("timestamp")
+    path = f"{scratch_dir}/in-use"
+    # made up: a model that has learned every aircraft wrong, so any honest one is better
+    wrong = records.where("loaded_at < '2026-11-01'").withColumn("VALID_AIRCRAFT_ROOT", F.lit("NONE"))
+    models.train_job(wrong, path, spec)
+    first = models.refresh_job(records, path, midnight("2026-11-15"), midnight("2026-11-15"), spec).first()
+    second = models.refresh_job(records, path, midnight("2026-11-15"), midnight("2026-11-15"), spec).first()
+    assert first.replaced and first.old_accuracy == 0 < first.new_accuracy
+    assert not second.replaced and second.old_accuracy == second.new_accuracy == first.new_accuracy
+    none = models.refresh_job(records, path, midnight("2020-01-01"), midnight("2030-01-01"), spec).first()
+    assert tuple(none) == (0, 0, None, None, False)

@@ -29,3 +29,7 @@ def test_point_extract_commands(spark, scratch_dir):
     cli.main(["attribute-points", "--input", f"{folder}/sorties.parquet", "--column", "PERIODOFDAY", "--value", "N",
               "--output", out2])
     assert spark.read.csv(out2).count() > 0
+    out3 = os.path.join(scratch_dir, "by-year")
+    cli.main(["attribute-points", "--input", f"{folder}/sorties.parquet", "--expression", "left(MSNDATE, 4)", "--value", "1968",
+              "--output", out3])
+    assert {r[2] for r in spark.read.csv(out3).collect()} == {"1968"}
