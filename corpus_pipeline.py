@@ -20,8 +20,8 @@ from sortiekit.llm.ngram_join import linked_documents
 from sortiekit.llm.packing import pack_documents
 from sortiekit.llm.queries import TOXIC, toxicity_model
 from sortiekit.llm.toxicity import toxicity
-from sortiekit.llm.workspace import Workspace
 from sortiekit.sources.tables import read_table
+from sortiekit.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

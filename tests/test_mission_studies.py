@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortiekit import columns as C
-from sortiekit.operators import phases, places, tiles
+from sortiekit.operators import areas, phases, places, tiles
 from sortiekit.operators.campaigns import target_campaigns
 from sortiekit.sources.views import sql_view
 
@@ -110,3 +110,55 @@ def test_double_reports_equal_all_pairs(spark):
                 expected[i, j] = sum(a[c] is not None and a[c] == b[c] for c in (C.COUNTRY, C.TAKEOFF))
     found = places.possible_double_reports(_missions(spark, rows)).collect()
     assert {(r.record_id_a, r.record_id_b): r.n_equal for r in found} == expected and len(found) == len(expected) > 50
+
+
+def _on_sphere(points):
+    lat, lon = np.radians(np.array(points, float)).T
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], 1)
+
+
+def _areas(points, radius_km, least):
+    """Area of each dense point and members of each area, from all distances."""
+    at = _on_sphere(points)
+    near = 2 * 6371 * np.arcsin(np.minimum(np.linalg.norm(at[:, None] - at[None], axis=2) / 2, 1)) <= radius_km
+    dense = near.sum(1) >= least
+    found, seen = {}, set()
+    for first in np.flatnonzero(dense).tolist():
+        if first not in seen:
+            own, new = set(), {first}
+            while new:
+                own |= new
+                new = {int(j) for i in new for j in np.flatnonzero(near[i] & dense)} - own
+            seen |= own
+            found[first] = {(int(j), bool(dense[j])) for j in np.flatnonzero(near[sorted(own)].any(0))}
+    return found
+
+
+@pytest.mark.parametrize("least, radius_km", [(6, 2.0), (1, 0.5), (40, 3.0)])
+def test_areas_equal_all_distances(spark, least, radius_km):
+    rng = random.Random(least)
+    points = [(rng.gauss(16, 0.06), rng.gauss(107, 0.06)) for _ in range(700)] + [(16.2, 107.3)] * 50
+    points += [(rng.uniform(-0.02, 0.02), (180 + rng.uniform(-0.03, 0.03) + 180) % 360 - 180) for _ in range(60)]  # across the date line
+    points += [(90 - abs(rng.gauss(0, 0.01)), rng.uniform(-180, 180)) for _ in range(60)]
+    for gap in (0.999, 1.001):  # crowded lines just within and just beyond the radius of each other
+        wide = math.degrees(radius_km * gap / 6371)
+        points += [(-30 + 10 * gap + side * wide, 20 + step * 1e-5) for side in (0, 1) for step in range(60)]
+    rows = [(i, float(a), float(b), 1.5) for i, (a, b) in enumerate(points)] + [(-1, None, 5.0, 1.0)]
+    missions = spark.createDataFrame(rows, "record_id long, latitude double, longitude double, raw_weight double")
+    members = areas.missions_in_areas(missions, radius_km, least)
+    found = {}
+    for row in members.collect():
+        found.setdefault(row.area_id, []).append((row.record_id, row.is_dense))
+    expected = _areas(points, radius_km, least)
+    assert {area: sorted(own) for area, own in found.items()} == {area: sorted(own) for area, own in expected.items()}
+    assert len(expected) >= 4
+    if least == 6:
+        for row in areas.area_summary(members).collect():
+            own = expected[row.area_id]
+            assert (row.latitude, row.longitude) == tuple(points[row.area_id])
+            assert (row.n_dense, row.n_missions, row.total_weight) == (sum(d for _, d in own), len(own), 1.5 * len(own))
+
+
+def test_no_missions_make_no_areas(spark):
+    none = spark.createDataFrame([(1, None, None, 1.0)], "record_id long, latitude double, longitude double, raw_weight double")
+    assert areas.missions_in_areas(none).count() == 0
