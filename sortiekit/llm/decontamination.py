@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortiekit.llm.words import WordCodes, shingle_codes, split_words
+from sortiekit.workspace import Workspace
 
 ERRORS_PER_WORD = 0.2
 ITEMS_PER_BLOCK = 20_000
-"""Items that one pass holds in memory; more of them are taken block by block."""
+"""Items that one pass over the texts holds in memory."""
 
 SHORT_ITEM_WORDS = 5
 """An item with fewer words, such as a one-word answer, counts only where it is a whole line."""
@@ -138,9 +141,17 @@ def _search(items: list[tuple[int, str]], errors_per_word: float):
     return search
 
 
-def benchmark_passages(text: Column, items: DataFrame, errors_per_word: float = ERRORS_PER_WORD,
-                       id_column: str = "item_id", text_column: str = "text") -> Column:
-    """The benchmark items in a text: array of ``item_id``, ``edits``, ``start``, ``end``.
+def item_blocks(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Iterator[list[tuple[int, str]]]:
+    """The items in blocks of bounded size, one at least; write what one block gives before taking the next."""
+    items = items.select(F.col(id_column).cast("long").alias("item_id"), F.col(text_column).cast("string").alias("text")).dropna()
+    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
+        yield [tuple(row) for row in own.collect()]
+
+
+def benchmark_passages(text: Column, items: list[tuple[int, str]], errors_per_word: float = ERRORS_PER_WORD) -> Column:
+    """The benchmark items of one block in a text: array of ``item_id``, ``edits``, ``start``, ``end``.
 
     An item counts if at most one word in five (``errors_per_word``) is changed,
     added or missing.  Case and punctuation around words don't matter.  An item of
@@ -148,11 +159,22 @@ def benchmark_passages(text: Column, items: DataFrame, errors_per_word: float =
     match nothing; a null or empty text has no items.  Offsets are code points, the
     end exclusive.
     """
-    items = items.select(F.col(id_column).cast("long").alias("item_id"), F.col(text_column).cast("string").alias("text")).dropna()
-    blocks = -(-items.count() // ITEMS_PER_BLOCK)
-    whole = F.coalesce(text.cast("string"), F.lit(""))
-    found = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
-        found.append(_search([tuple(row) for row in own.collect()], errors_per_word)(whole))
-    return F.concat(*found) if found else F.array().cast("array<struct<item_id:bigint,edits:int,start:int,end:int>>")
+    return _search(items, errors_per_word)(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def passages_in(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
+    """One row for each item in each text: the other columns of ``docs`` and those of ``benchmark_passages``."""
+    work, found = Workspace(docs.sparkSession, "benchmark-passages"), []
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
+    for block in item_blocks(items):
+        found.append(work.save(docs.select(*others, F.inline(benchmark_passages(F.col(text_column), block)))))
+    return reduce(DataFrame.union, found)
+
+
+def without_passages(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has none of the items."""
+    work, kept = Workspace(docs.sparkSession, "clean-documents"), docs
+    for number, block in enumerate(item_blocks(items)):
+        clean = F.size(benchmark_passages(F.col(text_column), block)) == 0
+        kept = (work.save(kept) if number else kept).where(clean)
+    return kept

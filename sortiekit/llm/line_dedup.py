@@ -20,22 +20,36 @@ from sortiekit.workspace import Workspace
 
 BATCHES = 4
 RUNS_PER_LEVEL = 3
+STATE = "state long, level int, run string"
 
 
 class LineRuns:
-    """Line keys seen so far, each with the number of documents that have it."""
+    """Line keys seen so far, each with the number of documents that have it.
 
-    def __init__(self, spark: SparkSession, min_documents: int, runs_per_level: int = RUNS_PER_LEVEL):
-        self._work = Workspace(spark, "line-runs")
+    With ``folder``, the runs last: a later job that names the folder goes on with
+    them.  A small table there lists the runs of each state, and a batch counts
+    once its state is listed, so a job that fails midway can add it again.  One
+    job at a time may add.
+    """
+
+    def __init__(self, spark: SparkSession, min_documents: int, runs_per_level: int = RUNS_PER_LEVEL, folder: str | None = None):
+        self._spark, self._work = spark, Workspace(spark, "line-runs", folder)
         self._min_documents, self._runs_per_level = min_documents, runs_per_level
         self._levels: list[list[DataFrame]] = [[]]
+        self._opened: dict[int, tuple[DataFrame, str]] = {}
+        self._states, self._state = f"{folder}/states" if folder else None, 0
+        if folder and self._exists(self._states):
+            self._open(folder)
 
     def add(self, keys: DataFrame) -> None:
         """Add a batch: one row ``key`` for each line key of each document."""
         settled = [run.where(F.col("documents") >= self._min_documents).select("key") for run in self._runs()]
         for known in settled:
             keys = keys.join(known, "key", "left_anti")
-        self._store(0, keys.groupBy("key").agg(F.count("*").alias("documents")))
+        merged = self._store(0, keys.groupBy("key").agg(F.count("*").alias("documents")))
+        if self._states:
+            self._list_runs()
+        self._work.drop(*[run for run in merged if id(run) not in self._opened])
 
     def repeated(self) -> DataFrame:
         """Keys found in the least number of documents or more: ``key``."""
@@ -47,15 +61,36 @@ class LineRuns:
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.union, runs).groupBy("key").agg(F.sum("documents").alias("documents"))
 
-    def _store(self, level: int, counts: DataFrame) -> None:
+    def _store(self, level: int, counts: DataFrame) -> list[DataFrame]:
+        """Add a run to a level, and merge the level if it is full; returns the runs that were merged."""
         if level == len(self._levels):
             self._levels.append([])
         runs = self._levels[level]
         runs.append(self._work.save(counts.sortWithinPartitions("key")))
-        if len(runs) == self._runs_per_level:
-            self._levels[level] = []
-            self._store(level + 1, self._merged(runs))
-            self._work.drop(*runs)
+        if len(runs) < self._runs_per_level:
+            return []
+        self._levels[level] = []
+        return self._store(level + 1, self._merged(runs)) + runs
+
+    def _exists(self, path: str) -> bool:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()).exists(path)
+
+    def _list_runs(self) -> None:
+        self._state += 1
+        name = lambda run: self._opened[id(run)][1] if id(run) in self._opened else self._work.folder_of(run).rsplit("/", 1)[1]
+        rows = [(self._state, level, name(run)) for level, runs in enumerate(self._levels) for run in runs]
+        self._spark.createDataFrame(rows, STATE).coalesce(1).write.mode("append").parquet(self._states)
+
+    def _open(self, folder: str) -> None:
+        """Go on with the runs of the last state; those of earlier jobs are never deleted."""
+        states = self._spark.read.schema(STATE).parquet(self._states)
+        self._state = states.agg(F.max("state")).first()[0] or 0
+        for _, level, name in states.where(F.col("state") == self._state).orderBy("level", "run").collect():
+            run = self._spark.read.schema("key long, documents long").parquet(f"{folder}/{name}")
+            self._levels += [[] for _ in range(level + 1 - len(self._levels))]
+            self._levels[level].append(run)
+            self._opened[id(run)] = run, name
 
 
 def line_keys(text: Column, min_length: int = 1) -> Column:
@@ -65,13 +100,15 @@ def line_keys(text: Column, min_length: int = 1) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1, batches: int = BATCHES,
-                        text_column: str = "text", report: str | None = None) -> DataFrame:
+                        text_column: str = "text", report: str | None = None, runs_folder: str | None = None) -> DataFrame:
     """Remove every line whose key is found in at least ``min_documents`` documents.
 
     Returns the rows and columns of ``docs`` with the text's other lines joined
     again; each row counts as a document, repeated ones too.  Null and empty
     texts are one empty line, which stays, so they come back empty.  With
     ``report``, a struct column of that name adds ``n_lines`` and ``n_dropped``.
+    With ``runs_folder``, the documents of earlier calls with that folder count
+    too, and these are added to them.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "document-lines")
@@ -80,7 +117,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
     lines = work.save(coded.select("text_code", line_keys(F.col("text"), min_length).alias("keys"))
                       .withColumn("batch", F.pmod(F.xxhash64("text_code"), F.lit(batches))))
 
-    runs = LineRuns(spark, min_documents)
+    runs = LineRuns(spark, min_documents, folder=runs_folder)
     for batch in range(batches):
         own = lines.where(F.col("batch") == batch)
         runs.add(own.select(F.explode(F.array_distinct("keys")).alias("key")).where("key is not null"))

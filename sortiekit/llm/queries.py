@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortiekit.llm.columns import bounded_sample
-from sortiekit.llm.decontamination import benchmark_passages
+from sortiekit.llm.decontamination import passages_in
 from sortiekit.llm.fill_in_middle import fill_in_middle, restored_text
 from sortiekit.llm.licenses import license_notices
 from sortiekit.llm.line_dedup import drop_repeated_lines
@@ -93,8 +93,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents contain benchmark items, and where?"""
-    found = benchmark_passages(F.col("text"), read_table(spark, folder, "benchmark"))
-    return read_table(spark, folder, "documents").select("doc_id", F.inline(found))
+    return passages_in(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -230,3 +230,27 @@ def test_samples_are_those_with_the_smallest_hashes(spark):
     assert [r.id for r in bounded_sample(rows, "id", 500)] == expected
     assert len(bounded_sample(rows, "text", 500)) == 500 and len(bounded_sample(rows.limit(7), "id", 500)) == 7
     assert bounded_sample(rows.limit(0), "id", 500) == []
+
+
+def test_a_second_delivery_is_checked_against_saved_line_runs(spark, scratch_dir):
+    rng, deliveries = random.Random(6), []
+    for number in range(5):
+        rows = [(i, "\n".join(rng.choices(WORDS[:60 + 40 * number], k=3))) for i in range(40)]
+        deliveries.append(spark.createDataFrame(rows, "doc_id long, text string"))
+        kept = drop_repeated_lines(deliveries[-1], min_documents=4, batches=2, runs_folder=f"{scratch_dir}/runs")
+        found = {row.doc_id: row.text for row in kept.collect()}
+        seen = Counter(line for delivery in deliveries for row in delivery.collect() for line in set(row.text.split("\n")))
+        assert found == {i: "\n".join(line for line in text.split("\n") if seen[line] < 4) for i, text in rows}
+
+
+def test_items_are_searched_block_by_block(spark, monkeypatch):
+    items = spark.createDataFrame([(i, " ".join(WORDS[10 * i : 10 * i + 10])) for i in range(12)] + [(None, "x"), (50, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(WORDS[10 * i + 5 : 10 * i + 27]), "a") for i in range(20)] + [(20, None, "a")], "doc_id long, text string, `a.b` string")
+    expected = {(i, item) for i in range(20) for item in (i + 1,) if item < 12}
+    for size in (20_000, 5):
+        monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", size)
+        found = decontamination.passages_in(docs, items)
+        assert found.columns == ["doc_id", "a.b", "item_id", "edits", "start", "end"]
+        assert {(row.doc_id, row.item_id) for row in found.collect()} == expected
+        kept = decontamination.without_passages(docs, items)
+        assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == set(range(21)) - {i for i, _ in expected}
