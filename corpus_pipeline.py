@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortiekit.llm.decontamination import benchmark_passages
+from sortiekit.llm.decontamination import without_passages
 from sortiekit.llm.line_dedup import drop_repeated_lines
 from sortiekit.llm.ngram_join import linked_documents
 from sortiekit.llm.packing import pack_documents
@@ -52,7 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents without any item of the folder's ``benchmark``."""
-    return docs.where(F.size(benchmark_passages(F.col("text"), read_table(spark, folder, "benchmark"))) == 0)
+    return without_passages(docs, read_table(spark, folder, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
