@@ -144,6 +144,30 @@ def test_replies_are_linked_through_their_quotes(spark):
         "d": ("d", None, 0, "Hm"), "e": ("e", None, 0, ""), None: (None, None, 0, "")}
 
 
+def test_conversations_with_equal_answers_stay_apart(spark):
+    # messages made up for the test
+    rows = [("p1", 1, "Lunch?"), ("q1", 2, "Cinema?"), ("p2", 3, "> Lunch?\nYes."), ("q2", 4, "> Cinema?\nYes."),
+            ("p3", 5, "> Yes.\n> > Lunch?\nFine"), ("q3", 5, "> Yes.\n> > Cinema?\nFine"), ("r", 6, "> Yes.\nWhat?"),
+            ("twice", 0, "Me first"), ("twice", 9, "> Last\nMe again"), ("last", 8, "> Me first\nLast"), ("deep", 9, ">" * 5000 + "Yes.")]
+    found = link_replies(spark.createDataFrame(rows, "message_id string, sent int, body string")).collect()
+    assert {r.message_id: (r.conversation_id, r.reply_to, r.depth) for r in found} == {
+        "p1": ("p1", None, 0), "p2": ("p1", "p1", 1), "p3": ("p1", "p2", 2), "q1": ("q1", None, 0), "q2": ("q1", "q1", 1),
+        "q3": ("q1", "q2", 2), "r": ("q1", "q2", 2), "twice": ("twice", None, 0), "last": ("twice", "twice", 1), "deep": ("q1", "q2", 2)}
+
+
+def test_latest_writer_of_a_common_passage(spark):
+    """Equals a search through all earlier messages, however the messages are dealt; made-up texts."""
+    rng = random.Random(8)
+    rows = [(f"m{i}", rng.randrange(300), rng.choice(["Hello", f"Hello\n\nI am {i % 7}", f"> Hello\n{rng.choice('xyz')}"])) for i in range(400)]
+    found = link_replies(spark.createDataFrame(rows, "message_id string, sent int, body string").repartition(5)).collect()
+    messages = {name: (sent, text) for name, sent, text in rows}
+    for row in found:
+        sent, body = messages[row.message_id]
+        before = [(when, name, text) for name, when, text in rows if text.startswith("Hello") and when < sent]
+        whole = [message for message in before if message[2] == "Hello"]  # these agree with the whole quote
+        assert row.reply_to == (max(whole or before, default=(0, None))[1] if body.startswith(">") else None)
+
+
 def test_edit_distance_and_planted_items():
     rng = random.Random(3)
     for _ in range(200):
