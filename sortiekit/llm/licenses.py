@@ -15,15 +15,18 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from sortiekit.llm.license_texts import LICENSE_TEXTS
 from sortiekit.llm.words import WordCodes, shingle_codes, split_words
 
 BANDS = 24
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
 SLICE_WORDS = 400_000
+LARGEST_COLLECTION = 16_000_000
+"""Most bytes of licence texts that a folder may hold, since every task has them all."""
 
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -41,7 +44,9 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-text": "This work is licensed under a Creative Commons Attribution",
 }
-"""Public licences' usual notices, by SPDX identifier where there is one."""
+"""Public licences' usual notices, by SPDX identifier where there is one.  A name with ``-text`` is a licence's opening."""
+
+TEMPLATES = NOTICES | LICENSE_TEXTS
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _FACTORS = (np.random.default_rng(7).integers(1, 1 << 62, BANDS, np.uint64) << np.uint64(1)) | np.uint64(1)
@@ -87,13 +92,18 @@ class TemplateIndex:
                 if length >= longest:
                     break
                 lowest, length = np.minimum(lowest[:-length], lowest[length:]), 2 * length
-        found: list[list[dict]] = [[] for _ in texts]
+        held: dict[int, list[tuple]] = {}
         for template, hits in places.items():
+            name, shingles, _ = self._templates[template]
             for text, share, start, end in self._verified(template, np.unique(np.concatenate(hits)), codes, ends):
-                first = int(ends[text]) - len(words[text])
-                offsets = [word.span() for word in _WORD.finditer(texts[text])]
-                found[text].append({"license": self._templates[template][0], "contained": share,
-                                    "start": offsets[start - first][0], "end": offsets[end - first - 1][1]})
+                agreeing = round((2 * share - 1) * len(shingles))  # shingles that it has, less those that it lacks
+                held.setdefault(text, []).append((start, end, agreeing, name, share))
+        found: list[list[dict]] = [[] for _ in texts]
+        for text, notices in held.items():
+            first = int(ends[text]) - len(words[text])
+            offsets = [word.span() for word in _WORD.finditer(texts[text])]
+            found[text] = [{"license": name, "contained": share, "start": offsets[start - first][0], "end": offsets[end - first - 1][1]}
+                           for start, end, _, name, share in _apart(notices)]
         return found
 
     def _verified(self, template: int, windows: np.ndarray, codes: np.ndarray, ends: np.ndarray):
@@ -113,12 +123,36 @@ class TemplateIndex:
                     yield int(text[stretch[0]]), share, int(held[stretch[0]]), int(held[stretch[-1]]) + self._size
 
 
-def license_notices(text: Column, notices: dict[str, str] = NOTICES) -> Column:
+def _apart(notices: list[tuple]) -> list[tuple]:
+    """Notices in the order of their place; of two that overlap, the one that agrees in more shingles."""
+    kept: list[tuple] = []
+    for notice in sorted(notices):
+        if not kept or notice[0] >= kept[-1][1]:
+            kept.append(notice)
+        elif notice[2:4] > kept[-1][2:4]:
+            kept[-1] = notice
+    return kept
+
+
+def licenses_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The licence texts of a folder, one in each file, by file name without ``.txt``."""
+    files = spark.read.format("binaryFile").load(folder)
+    size = files.agg(F.sum("length")).first()[0] or 0
+    if size > LARGEST_COLLECTION:
+        raise ValueError(f"{folder} holds {size} bytes of licence texts; at most {LARGEST_COLLECTION} can be looked for at once")
+    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.txt$", "")
+    return {row["name"]: row["text"] for row in files.select(name.alias("name"), F.col("content").cast("string").alias("text")).collect()}
+
+
+def license_notices(text: Column, notices: dict[str, str] = TEMPLATES) -> Column:
     """The licence notices in a text: array of ``license``, ``contained``, ``start``, ``end``.
 
     A notice counts if the text has four fifths of its shingles of five words
-    close together.  Case and punctuation around words don't matter.  A null or
-    empty text has none.  Offsets are code points, the end exclusive.
+    close together; two equal notices close together count as one.  Of notices that
+    overlap, such as a licence and its opening, the one that agrees in more shingles
+    counts.  Case and punctuation around words don't matter.  A null or empty text
+    has none.  Offsets are code points, the end exclusive.  ``licenses_in`` reads
+    other texts to look for.
     """
     index: list[TemplateIndex] = []
 

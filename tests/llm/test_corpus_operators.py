@@ -203,6 +203,29 @@ def test_licence_notices_are_found_in_place():
     assert index.find([""]) == [[]]
 
 
+def test_whole_licences_with_small_changes(spark, tmp_path):
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    for name, licence in licenses.LICENSE_TEXTS.items():
+        changed = licence.replace("software", "program", 1).replace("any purpose", "all purposes", 1).replace("HOLDERS", "OWNERS")
+        between = " ".join(WORDS)
+        text = f"{between}\n{changed}\n{between}\nReleased under the MIT License."
+        whole, notice = index.find([text])[0]
+        assert whole["license"] == name and 0.8 <= whole["contained"] <= 1
+        begin = text.index(changed)
+        assert begin <= whole["start"] < begin + 100 and begin + len(changed) - 100 < whole["end"] <= begin + len(changed)
+        assert notice["license"] == "MIT" and text[notice["start"] : notice["end"]] == "Released under the MIT License."
+    half = index.find([licenses.LICENSE_TEXTS["MIT-full"][:400]])[0]
+    assert [found["license"] for found in half] == ["MIT-text"]
+
+    house = " ".join(f"term{i % 90} of{i} use" for i in range(900))  # a long licence made up for the test
+    (tmp_path / "House-1.0.txt").write_text(house)
+    own = licenses.licenses_in(spark, str(tmp_path))
+    assert own == {"House-1.0": house}
+    rows = spark.createDataFrame([(f"so {house} end",), (None,), ("",)], "text string")
+    assert [[(f.license, f.start, f.end) for f in row.found] for row in rows.select(
+        licenses.license_notices(rows["text"], own).alias("found")).collect()] == [[("House-1.0", 3, 3 + len(house))], [], []]
+
+
 def test_personal_data_patterns_and_field():
     # addresses and numbers made up for the test
     text = "Mail ab.c@mail.example.com, +1 (555) 010-0199 or 10.0.0.255; 300.1.1.1 isn't one. Card 4111 1111 1111 1111."
