@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sortiekit import columns as C
 from sortiekit.functions.dates import mission_date
 from sortiekit.functions.numbers import decimal_number
-from sortiekit.functions.text import strip_white_space
+from sortiekit.functions.text import plain_code
 from sortiekit.operators.summaries import cell_totals, top_target_cells_by_weight, weight_by
 
 
@@ -35,10 +35,6 @@ def aircraft_role_summary(records: DataFrame, aircraft: DataFrame) -> DataFrame:
         F.sum("total_weight").alias("total_weight"))
 
 
-def _normalised(c) -> F.Column:
-    return F.upper(strip_white_space(c))
-
-
 def unknown_weapon_codes(records: DataFrame, weapons: DataFrame) -> DataFrame:
     """Weapon codes not listed exactly in the glossary, with the code they probably mean.
 
@@ -50,9 +46,9 @@ def unknown_weapon_codes(records: DataFrame, weapons: DataFrame) -> DataFrame:
                 .groupBy(C.WEAPON_TYPE).agg(F.count(F.lit(1)).alias("n_rows")))
     listed = weapons.select(C.WEAPON_TYPE)
     unknown = per_code.join(listed, C.WEAPON_TYPE, "left_anti")
-    candidates = (listed.groupBy(_normalised(F.col(C.WEAPON_TYPE)).alias("norm"))
+    candidates = (listed.groupBy(plain_code(C.WEAPON_TYPE).alias("norm"))
                   .agg(F.count(F.lit(1)).alias("n_candidates"), F.min(C.WEAPON_TYPE).alias("candidate")))
-    keyed = unknown.withColumn("norm", _normalised(F.col(C.WEAPON_TYPE)))
+    keyed = unknown.withColumn("norm", plain_code(C.WEAPON_TYPE))
     matched = keyed.join(candidates, "norm", "left")
     suggestion = F.when(F.col("n_candidates") == 1, F.col("candidate"))
     return matched.select(C.WEAPON_TYPE, "n_rows", suggestion.alias("suggested_code"))

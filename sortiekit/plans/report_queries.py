@@ -10,7 +10,7 @@ from sortiekit import columns as C
 from sortiekit.operators import duplicates, glossary, lateness, places, profiling, summaries
 from sortiekit.plans.missions import missions_job
 from sortiekit.plans.sql_text import (
-    CELL_LAT, CELL_LON, HAS_COORDINATES, LATITUDE, LONGITUDE, MISSION_DATE, RAW_WEIGHT, number, quote,
+    CELL_LAT, CELL_LON, HAS_COORDINATES, LATITUDE, LONGITUDE, MISSION_DATE, RAW_WEIGHT, number, plain_code, quote,
 )
 from sortiekit.runtime import new_folder
 from sortiekit.sources.tables import read_table
@@ -63,14 +63,13 @@ LEFT JOIN aircraft_glossary g ON s.VALID_AIRCRAFT_ROOT = g.VALID_AIRCRAFT_ROOT
 GROUP BY g.role
 """
 
-_NORMALISED = "upper(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
 UNKNOWN_WEAPON_CODES_SQL = f"""
 WITH codes AS (SELECT WEAPONTYPE, count(*) AS n_rows FROM sorties WHERE WEAPONTYPE IS NOT NULL GROUP BY WEAPONTYPE),
 unknown AS (SELECT * FROM codes WHERE WEAPONTYPE NOT IN (SELECT WEAPONTYPE FROM weapon_glossary)),
-candidates AS (SELECT {_NORMALISED.format(x="WEAPONTYPE")} AS norm, count(*) AS n, min(WEAPONTYPE) AS code
+candidates AS (SELECT {plain_code("WEAPONTYPE")} AS norm, count(*) AS n, min(WEAPONTYPE) AS code
                FROM weapon_glossary GROUP BY norm)
 SELECT u.WEAPONTYPE, u.n_rows, CASE WHEN c.n = 1 THEN c.code END AS suggested_code
-FROM unknown u LEFT JOIN candidates c ON {_NORMALISED.format(x="u.WEAPONTYPE")} = c.norm
+FROM unknown u LEFT JOIN candidates c ON {plain_code("u.WEAPONTYPE")} = c.norm
 """
 
 WEAPON_UNIT_WEIGHT_CHECK_SQL = f"""

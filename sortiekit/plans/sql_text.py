@@ -53,6 +53,11 @@ def valid_date(x: str) -> str:
 
 MISSION_DATE = valid_date("MSNDATE")
 
+
+def plain_code(x: str) -> str:
+    return f"upper(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
+
+
 MODEL_COLUMNS = ["VALID_AIRCRAFT_ROOT", "COUNTRYFLYINGMISSION", "TGTTYPE", "WEAPONTYPE", "FLTHOURS",
                  "PERIODOFDAY", "WEAPONSLOADEDWEIGHT"]
 AIRCRAFT_FEATURES = ["COUNTRYFLYINGMISSION", "TGTTYPE", "WEAPONTYPE", "FLTHOURS", "PERIODOFDAY",
