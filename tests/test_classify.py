@@ -158,3 +158,4 @@ def test_only_a_better_model_replaces_the_one_in_use(spark, scratch_dir):
     assert not second.replaced and second.old_accuracy == second.new_accuracy == first.new_accuracy
     none = models.refresh_job(records, path, midnight("2020-01-01"), midnight("2030-01-01"), spec).first()
     assert tuple(none) == (0, 0, None, None, False)
+    records.unpersist()  # later tests read the same table and look at its plan
