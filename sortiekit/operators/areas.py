@@ -2,8 +2,9 @@
 
 Missions at one point count as one row with a number.  Points lie in cubes of
 space so small that all points of a cube are near each other.  So a cube with
-enough missions is dense as a whole and stands for all its points; only the few
-points of other cubes are compared one by one with what lies around them.
+enough missions is dense as a whole; only the few points of other cubes are
+compared one by one with what lies around them.  The dense points of a cube
+always share an area, so areas are joined from cubes and not from points.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortiekit import columns as C
-from sortiekit.operators.components import connected_components
+from sortiekit.operators.components import joined_regions
 from sortiekit.operators.places import EARTH_RADIUS_KM
 from sortiekit.workspace import Workspace
 
@@ -36,51 +37,64 @@ def _points(missions: DataFrame, scale: float) -> DataFrame:
 
 
 def _around(cubes: DataFrame) -> DataFrame:
-    """Each cube with every cube that may hold points near its own, itself included."""
-    steps = cubes
+    """Each cube (``home``) with every cube (``near_home``) that may hold points near its own, itself included."""
+    steps = cubes.select("home", "cube")
     for axis in AXES:
         steps = steps.withColumn(axis, F.explode(F.sequence(F.col(f"cube.{axis}") - 2, F.col(f"cube.{axis}") + 2)))
-    others = cubes.select(F.col("cube").alias("near_cube"), F.col("first").alias("near_first"), F.col("crowded").alias("near_crowded"))
-    return steps.withColumn("near_cube", F.struct(*AXES)).drop(*AXES).join(others, "near_cube")
+    others = cubes.select("cube", F.col("home").alias("near_home")).hint("shuffle_hash")  # the few cubes that exist, never all those around them
+    return steps.select("home", F.struct(*AXES).alias("cube")).join(others, "cube").drop("cube")
 
 
 def _squared(differences: list[Column]) -> Column:
     return sum((d * d for d in differences[1:]), differences[0] * differences[0])
 
 
-def _touching(points: DataFrame, pairs: DataFrame, chord: float, scale: float, work: Workspace) -> DataFrame:
-    """Those ``pairs`` of crowded cubes (``a``, ``b``) that have points within the chord of each other.
+def _near(points: DataFrame, others: DataFrame, around: DataFrame, chord: float) -> DataFrame:
+    """``points`` with each of the ``others`` within the chord, whose columns begin with ``near_``."""
+    others = others.select(*[F.col(c).alias(f"near_{c}") for c in ("home", "point", "missions", *AXES)])
+    pairs = points.select("home", "point", *AXES).join(around, "home").join(others, "near_home")
+    return pairs.where(_squared([F.col(axis) - F.col(f"near_{axis}") for axis in AXES]) <= chord**2)
 
-    A pair is settled by one close pair of points, or by boxes around its points
-    that lie too far apart.  What stays open is tried again with smaller boxes,
-    so two crowded cubes are never compared point by point.
+
+def _joined_cubes(points: DataFrame, around: DataFrame, chord: float, scale: float, work: Workspace) -> DataFrame:
+    """Cubes (``node``) joined into a ``component`` through points within the chord of each other.
+
+    A pair of cubes is settled by one close pair of points, or by boxes around its
+    points that lie too far apart.  Pairs that other cubes join anyway need no more
+    work.  What stays open is tried again with smaller boxes, so two crowded cubes
+    are never compared point by point.
     """
-    spark, found, cubes_per_unit = points.sparkSession, [], scale
-    open_ = pairs.select("a", "b", F.col("cube").alias("a_box"), F.col("near_cube").alias("b_box"))
-    outside = scale
+    whole = F.struct(*[F.lit(0).cast("long").alias(axis) for axis in AXES])
+    open_ = around.where("home < near_home").select(F.col("home").alias("a"), F.col("near_home").alias("b"), whole.alias("a_box"), whole.alias("b_box"))
+    outside, cubes_per_unit, links, joined = 0.0, scale, None, None
     while cubes_per_unit < FINEST_CUBES:
         bounds = [f(axis).alias(f"{f.__name__}_{axis}") for axis in AXES for f in (F.min, F.max)]
-        boxes = work.save(points.groupBy("first", _cube(outside).alias("outer"), _cube(cubes_per_unit).alias("box"))
+        boxes = work.save(points.groupBy("home", _cube(outside).alias("outer"), _cube(cubes_per_unit).alias("box"))
                           .agg(F.min(F.struct(*AXES)).alias("one"), *bounds))
         tried = open_
         for side in ("a", "b"):
-            own = boxes.select(F.col("first").alias(side), F.col("outer").alias(f"{side}_box"), F.struct("*").alias(f"{side}_in"))
+            own = boxes.select(F.col("home").alias(side), F.col("outer").alias(f"{side}_box"), F.struct("*").alias(f"{side}_in"))
             tried = tried.join(own, [side, f"{side}_box"])
         gaps = [F.greatest(F.col(f"a_in.min_{x}") - F.col(f"b_in.max_{x}"), F.col(f"b_in.min_{x}") - F.col(f"a_in.max_{x}"), F.lit(0.0)) for x in AXES]
         apart = [F.col(f"a_in.one.{x}") - F.col(f"b_in.one.{x}") for x in AXES]
         tried = work.save(tried.where(_squared(gaps) <= chord**2).select(
             "a", "b", F.col("a_in.box").alias("a_box"), F.col("b_in.box").alias("b_box"), (_squared(apart) <= chord**2).alias("close")))
         close = tried.where("close").select("a", "b").distinct()
-        found.append(close)
-        open_ = work.save(tried.where("not close").drop("close").join(close, ["a", "b"], "left_anti"))
+        open_ = tried.where("not close").drop("close").join(close, ["a", "b"], "left_anti")
+        if joined is None:
+            joined = joined_regions(close, work)
+            links = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            for side in ("a", "b"):
+                open_ = open_.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_joined")), side, "left")
+            open_ = open_.where("a_joined is null or b_joined is null or a_joined != b_joined").drop("a_joined", "b_joined")
+        else:
+            links = links.union(close)
+        open_ = work.save(open_)
         if open_.isEmpty():
             break
-        points = points.join(open_.select(F.explode(F.array("a", "b")).alias("first")).distinct(), "first", "left_semi")
+        points = points.join(open_.select(F.explode(F.array("a", "b")).alias("home")).distinct(), "home", "left_semi")
         outside, cubes_per_unit = cubes_per_unit, 4 * cubes_per_unit
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result
+    return joined_regions(links, work)
 
 
 def missions_in_areas(missions: DataFrame, radius_km: float = 2.0, min_missions: int = 10) -> DataFrame:
@@ -98,34 +112,24 @@ def missions_in_areas(missions: DataFrame, radius_km: float = 2.0, min_missions:
     work = Workspace(missions.sparkSession, "target-areas")
     chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     scale = math.sqrt(3) / chord * (1 + 1e-9)  # a cube's corners are a little less than the chord apart
-    located = missions.where("latitude is not null and longitude is not null")
+    located = work.save(missions.where("latitude is not null and longitude is not null"))
     points = work.save(_points(located, scale))
-    cubes = work.save(points.groupBy("cube").agg(F.min("point").alias("first"), (F.sum("missions") >= min_missions).alias("crowded")))
-    around = work.save(_around(cubes))
-
-    # a unit is a crowded cube, named by its first point, or a single point of another cube
-    others = points.select(F.col("cube").alias("near_cube"), F.col("point").alias("near_point"), F.col("missions").alias("near_missions"),
-                           *[F.col(axis).alias(f"near_{axis}") for axis in AXES])
-    single = points.join(around.where("not crowded"), "cube").join(others, "near_cube")
-    near = single.where(_squared([F.col(axis) - F.col(f"near_{axis}") for axis in AXES]) <= chord**2)
-    near = work.save(near.groupBy("point", F.when(F.col("near_crowded"), F.col("near_first")).otherwise(F.col("near_point")).alias("unit"))
-                     .agg(F.sum("near_missions").alias("missions")))
-    density = near.groupBy("point").agg((F.sum("missions") >= min_missions).alias("is_dense"))
-    crowded = cubes.where("crowded").select("cube", "first")
-    units = work.save(density.where("is_dense").select(F.col("point").alias("unit")).union(crowded.select("first")))
-    reached = work.save(near.join(units, "unit", "left_semi").join(density, "point").select("point", "unit", "is_dense"))
-
-    pairs = around.where("crowded and near_crowded and first < near_first").withColumnsRenamed({"first": "a", "near_first": "b"})
-    touching = _touching(points.join(crowded, "cube"), pairs, chord, scale, work)
-    edges = reached.where("is_dense").select(F.col("point").alias("a"), F.col("unit").alias("b")).union(touching)
-    areas = units.join(connected_components(edges, work).withColumnRenamed("node", "unit"), "unit", "left").select(
-        "unit", F.coalesce("component", "unit").alias("area_id"))
-    areas = work.save(areas)
-
-    alone = reached.join(areas, "unit").select("point", "area_id", "is_dense").distinct().join(points, "point")
-    whole = points.join(crowded.withColumnRenamed("first", "unit").join(areas, "unit"), "cube").withColumn("is_dense", F.lit(True))
+    cubes = work.save(points.groupBy("cube").agg(F.min("point").alias("home"), (F.sum("missions") >= min_missions).alias("crowded")))
+    points, around = work.save(points.join(cubes, "cube").drop("cube")), work.save(_around(cubes))
+
+    counted = _near(points.where("not crowded"), points, around, chord).groupBy("point").agg(
+        (F.sum("near_missions") >= min_missions).alias("is_dense"))
+    points = work.save(points.join(counted, "point", "left").withColumn("is_dense", F.coalesce("is_dense", F.lit(True))))
+    dense = points.where("is_dense")
+
+    joined = _joined_cubes(dense, around, chord, scale, work).withColumnRenamed("node", "home")
+    homes = dense.groupBy("home").agg(F.min("point").alias("first")).join(joined, "home", "left").withColumn("component", F.coalesce("component", "home"))
+    areas = work.save(homes.join(homes.groupBy("component").agg(F.min("first").alias("area_id")), "component").select("home", "area_id"))
+
+    beside = _near(points.where("not is_dense"), dense, around, chord).select("point", F.col("near_home").alias("home")).distinct()
+    beside = beside.join(areas, "home").select("point", "area_id").distinct().join(points, "point")
     columns = ["latitude", "longitude", "area_id", "is_dense"]
-    return located.join(alone.select(*columns).union(whole.select(*columns)), ["latitude", "longitude"]).select(
+    return located.join(beside.select(*columns).union(dense.join(areas, "home").select(*columns)), ["latitude", "longitude"]).select(
         "area_id", "is_dense", *missions.columns)
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from sortiekit import columns as C
 from sortiekit.operators import areas, phases, places, tiles
 from sortiekit.operators.campaigns import target_campaigns
+from sortiekit.operators.components import joined_regions
 from sortiekit.sources.views import sql_view
+from sortiekit.workspace import Workspace
 
 TEXT = [C.MISSION_DATE, C.WEAPON_TYPE, C.AIRCRAFT, C.LATITUDE, C.LONGITUDE, C.COUNTRY, C.TAKEOFF, C.MISSION_FUNCTION, C.WEAPON_COUNT,
         C.WEAPON_UNIT_WEIGHT, C.LOADED_WEIGHT, C.TARGET_TYPE, C.FLIGHT_HOURS, C.PERIOD_OF_DAY]
@@ -159,6 +161,22 @@ def test_areas_equal_all_distances(spark, least, radius_km):
             assert (row.n_dense, row.n_missions, row.total_weight) == (sum(d for _, d in own), len(own), 1.5 * len(own))
 
 
+def test_long_chains_are_joined_in_few_rounds(spark):
+    class Counting(Workspace):
+        saved = 0
+
+        def save(self, frame):
+            self.saved += 1
+            return super().save(frame)
+
+    work, steps = Counting(spark, "chains"), 600
+    chains = [(start + i, start + i + 1) for start in (0, 1000) for i in range(steps)]
+    found = {r.node: r.component for r in joined_regions(spark.createDataFrame(chains, "a long, b long"), work).collect()}
+    assert len(found) == 2 * (steps + 1) and len({found[i] for i in range(steps + 1)}) == 1
+    assert {found[1000 + i] for i in range(steps + 1)} == {found[1000]} != {found[0]}
+    assert work.saved < 3 * 25
+
+
 def test_no_missions_make_no_areas(spark):
     none = spark.createDataFrame([(1, None, None, 1.0)], "record_id long, latitude double, longitude double, raw_weight double")
     assert areas.missions_in_areas(none).count() == 0
