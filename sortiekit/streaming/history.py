@@ -14,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from sortiekit import columns as C
+from sortiekit.operators.repeats import repeated_keys, split_by_keys
 from sortiekit.streaming import sinks
+from sortiekit.workspace import Workspace
 
 VERSION = ["version", "valid_from", "valid_to", "n_deliveries"]
 
@@ -36,15 +38,24 @@ def _latest_state(log: DataFrame, *keys: str) -> DataFrame:
 def changed_versions(before: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The versions that new deliveries start, confirm or end.
 
+    A record's only delivery so far is its first version; the others are compared.
+
     ``before`` is the log of earlier batches.  Deliveries come in the order of their
     load time; one with an id and load time seen before is a copy and changes nothing.
     """
     content = [c for c in deliveries.columns if c not in (C.RECORD_ID, C.LOADED_AT)]
-    new = deliveries.dropDuplicates([C.RECORD_ID, C.LOADED_AT]).select(
+    ids = deliveries.select(C.RECORD_ID, F.lit(1).alias("is_new")).unionByName(before.select(C.RECORD_ID, F.lit(0).alias("is_new")))
+    counted = ids.groupBy(C.RECORD_ID).agg(F.count(F.lit(1)).alias("n_rows"), F.max("is_new").alias("is_new"))
+    known = Workspace(deliveries.sparkSession, "known-records").save(counted.where("n_rows > 1 and is_new = 1").select(C.RECORD_ID))
+    only, repeated = split_by_keys(deliveries, known)
+    loaded = F.col(C.LOADED_AT)
+    first = only.select(C.RECORD_ID, F.lit(1).alias("version"), loaded.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
+                        F.lit(1).cast("long").alias("n_deliveries"), loaded.alias("confirmed_at"), *content)
+
+    new = repeated.dropDuplicates([C.RECORD_ID, C.LOADED_AT]).select(
         C.RECORD_ID, F.col(C.LOADED_AT).alias("confirmed_at"), F.lit(None).cast("int").alias("version"),
         F.lit(None).cast("timestamp").alias("valid_from"), F.lit(1).cast("long").alias("n_deliveries"), *content)
-    ids = new.select(C.RECORD_ID).distinct()
-    current = _latest_state(before.join(ids, C.RECORD_ID, "left_semi"), C.RECORD_ID).select(new.columns)
+    current = _latest_state(split_by_keys(before, known)[1], C.RECORD_ID).select(new.columns)
 
     order = Window.partitionBy(C.RECORD_ID).orderBy("confirmed_at", F.col("version").desc_nulls_last())
     seen = F.max(F.when(F.col("version").isNotNull(), F.col("confirmed_at"))).over(Window.partitionBy(C.RECORD_ID))
@@ -56,7 +67,8 @@ def changed_versions(before: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.min(F.coalesce("valid_from", "confirmed_at")).alias("valid_from"), F.sum("n_deliveries").alias("n_deliveries"),
         F.max("confirmed_at").alias("confirmed_at"), F.first(F.struct(*content)).alias("content"))
     following = F.lead("valid_from").over(Window.partitionBy(C.RECORD_ID).orderBy("version"))
-    return versions.select(C.RECORD_ID, "version", "valid_from", following.alias("valid_to"), "n_deliveries", "confirmed_at", "content.*")
+    compared = versions.select(C.RECORD_ID, "version", "valid_from", following.alias("valid_to"), "n_deliveries", "confirmed_at", "content.*")
+    return first.unionByName(compared)
 
 
 def run_history(records: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -74,7 +86,9 @@ def run_history(records: DataFrame, out_root: str, checkpoint: str, available_no
 
 def read_history(spark: SparkSession, out_root: str) -> DataFrame:
     """Each version of each record: its number, from when to when it held (null: still) and its deliveries."""
-    history = _latest_state(spark.read.parquet(out_root), C.RECORD_ID, "version")
+    log = spark.read.parquet(out_root)
+    once, again = split_by_keys(log, repeated_keys(log, C.RECORD_ID, "version"))
+    history = once.unionByName(_latest_state(again, C.RECORD_ID, "version"))
     rest = [c for c in history.columns if c not in (C.RECORD_ID, *VERSION, "confirmed_at", "batch_id")]
     return history.select(C.RECORD_ID, *VERSION, *rest)
 
