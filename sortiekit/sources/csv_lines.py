@@ -43,7 +43,7 @@ def split_fields(line: Column) -> Column:
 def unwrap(field: Column) -> Column:
     """The text of a field: without wrapping double quotes, doubled quotes inside them read as one."""
     inside = F.regexp_replace(F.regexp_extract(field, QUOTED_FIELD, 1), '""', '"')
-    return F.when(field.rlike(QUOTED_FIELD), inside).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(QUOTED_FIELD), inside).otherwise(field)
 
 
 def field_value(field: Column) -> Column:

@@ -45,3 +45,11 @@ def test_counted_rows_give_the_counts_of_all_rows(spark):
     counted = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("n"))
     plain, weighed = category_counts(records, records.columns), category_counts(counted, records.columns, "n")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, weighed.collect()))
+
+
+def test_delivered_lines_are_parsed_once_for_all_outputs(spark, monkeypatch):
+    seen, parse, folder = spark.sparkContext.accumulator(0), model_queries.parse_csv_lines, data_folder("sf0.001")
+    monkeypatch.setattr(model_queries, "parse_csv_lines", lambda *args: _counting(parse(*args), seen))
+    model_queries.csv_predict_aircraft(spark, folder).count()
+    lines = spark.read.parquet(f"{folder}/sortie_csv_lines.parquet")
+    assert seen.value == parse(lines).count()
