@@ -53,3 +53,14 @@ def test_delivered_lines_are_parsed_once_for_all_outputs(spark, monkeypatch):
     model_queries.csv_predict_aircraft(spark, folder).count()
     lines = spark.read.parquet(f"{folder}/sortie_csv_lines.parquet")
     assert seen.value == parse(lines).count()
+
+
+def test_equal_cases_are_scored_once(spark, scored, scratch_dir):
+    # made up: every record three times, under ids of its own
+    records = _records(spark).withColumn(C.RECORD_ID, F.explode(F.array(*[F.col(C.RECORD_ID) + F.lit(i * 10**9) for i in range(3)])))
+    midnight = F.lit("2026-11-15 00:00:00").cast("timestamp")
+    models.train_job(records, f"{scratch_dir}/in-use", SPEC)
+    outcome = models.refresh_job(records, f"{scratch_dir}/in-use", midnight, midnight, SPEC).first()
+    assert len(scored) == 2 and outcome.n_test > 0
+    for table in scored:
+        assert table.count() <= outcome.n_test / 3 and table.agg(F.sum("n_equal")).first()[0] == outcome.n_test
